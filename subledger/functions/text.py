@@ -20,7 +20,7 @@ def email_ok(email) -> Column:
 
 def text_to_date(text) -> Column:
     """The date written MM/dd/yyyy, or NULL when the text is not a real date."""
-    return F.try_to_date(_col(text), F.lit(DATE_LAYOUT))
+    return F.try_to_date(_col(text), DATE_LAYOUT)
 
 
 def text_to_int(text) -> Column:

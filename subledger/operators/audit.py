@@ -1,0 +1,17 @@
+"""Audit rows of applied changes, numbered in apply order."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from subledger.operators.numbering import assign_identity
+
+
+def audit_rows(applied: DataFrame, id_column: str, key: str, image: list[str],
+               first_id: int = 1) -> DataFrame:
+    """``id_column`` numbers the applied changes first_id, first_id + 1, ...
+    in (changed_at, change_id) order; action_date is changed_at."""
+    numbered = assign_identity(applied, ["changed_at", "change_id"], id_column, first_id)
+    return numbered.select(id_column, key, *image, "action",
+                           F.col("changed_at").cast("timestamp_ntz").alias("action_date"))

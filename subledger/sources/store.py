@@ -53,12 +53,14 @@ class SnapshotStore:
             version = head[0]
         return self.spark.read.parquet(f"{self._version_dir(version)}/{table}")
 
-    def commit(self, tables: dict[str, DataFrame], meta: dict | None = None,
-               version: int | None = None) -> int:
+    def commit(self, tables: dict[str, DataFrame], meta=None, version: int | None = None) -> int:
         """Write every table of one step, then publish them with a marker.
 
-        Returns the version number. Writing a version that already has a
-        marker is refused, so a replayed step can never publish twice.
+        ``meta`` is a dict, or a function that receives a reader of the
+        tables just written and returns the dict (for figures known only
+        after the write, such as the highest id issued). Returns the version
+        number. Writing a version that already has a marker is refused, so a
+        replayed step can never publish twice.
         """
         if version is None:
             head = self.latest()
@@ -68,6 +70,8 @@ class SnapshotStore:
         folder = self._version_dir(version)
         for name, df in tables.items():
             df.write.mode("overwrite").parquet(f"{folder}/{name}")
+        if callable(meta):
+            meta = meta(lambda name: self.spark.read.parquet(f"{folder}/{name}"))
         marker = self.spark.createDataFrame(
             [(version, json.dumps(meta or {}, sort_keys=True))], "version long, meta string")
         marker.coalesce(1).write.mode("overwrite").json(f"{folder}/{_MARKER}")
