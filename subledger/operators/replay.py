@@ -31,9 +31,10 @@ def _carry_in(df: DataFrame, key: str, op: str, name: str) -> DataFrame:
     in_chunk = (Window.partitionBy(key, "__chunk").orderBy(*_ORDER)
                 .rowsBetween(Window.unboundedPreceding, -1))
     df = df.withColumn("__in", F.last(op, ignorenulls=True).over(in_chunk))
-    summary = (df.where(F.col(op).isNotNull())
-               .groupBy(key, "__chunk")
-               .agg(F.max(F.struct(*[F.col(c) for c in _ORDER], F.col(op).alias("v"))).alias("__last")))
+    # One summary per (key, chunk), NULL when the chunk has no such op, so
+    # that every chunk inherits from the earlier ones.
+    latest = F.when(F.col(op).isNotNull(), F.struct(*[F.col(c) for c in _ORDER], F.col(op).alias("v")))
+    summary = df.groupBy(key, "__chunk").agg(F.max(latest).alias("__last"))
     before = (Window.partitionBy(key).orderBy("__chunk")
               .rowsBetween(Window.unboundedPreceding, -1))
     carried = summary.select(key, "__chunk",

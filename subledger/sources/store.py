@@ -56,7 +56,9 @@ class SnapshotStore:
     def commit(self, tables: dict[str, DataFrame], meta=None, version: int | None = None) -> int:
         """Write every table of one step, then publish them with a marker.
 
-        ``meta`` is a dict, or a function that receives a reader of the
+        A table may be given as a function of a reader of the tables written
+        before it in the same step, so later tables build on earlier ones
+        without recomputing them. ``meta`` is a dict, or a function that receives a reader of the
         tables just written and returns the dict (for figures known only
         after the write, such as the highest id issued). Returns the version
         number. Writing a version that already has a marker is refused, so a
@@ -68,10 +70,16 @@ class SnapshotStore:
         elif self.has_version(version):
             raise ValueError(f"version {version} is already committed")
         folder = self._version_dir(version)
+
+        def written(name: str) -> DataFrame:
+            return self.spark.read.parquet(f"{folder}/{name}")
+
         for name, df in tables.items():
+            if callable(df):
+                df = df(written)
             df.write.mode("overwrite").parquet(f"{folder}/{name}")
         if callable(meta):
-            meta = meta(lambda name: self.spark.read.parquet(f"{folder}/{name}"))
+            meta = meta(written)
         marker = self.spark.createDataFrame(
             [(version, json.dumps(meta or {}, sort_keys=True))], "version long, meta string")
         marker.coalesce(1).write.mode("overwrite").json(f"{folder}/{_MARKER}")
