@@ -9,9 +9,10 @@ from subledger.operators.numbering import assign_identity
 
 
 def audit_rows(applied: DataFrame, id_column: str, key: str, image: list[str],
-               first_id: int = 1) -> DataFrame:
+               first_id: int = 1, keep: list[str] = ()) -> DataFrame:
     """``id_column`` numbers the applied changes first_id, first_id + 1, ...
-    in (changed_at, change_id) order; action_date is changed_at."""
+    in (changed_at, change_id) order; action_date is changed_at. ``keep``
+    names extra columns of ``applied`` to carry along."""
     numbered = assign_identity(applied, ["changed_at", "change_id"], id_column, first_id)
     return numbered.select(id_column, key, *image, "action",
-                           F.col("changed_at").cast("timestamp_ntz").alias("action_date"))
+                           F.col("changed_at").cast("timestamp_ntz").alias("action_date"), *keep)

@@ -27,6 +27,10 @@ def _range_index(value: Column, bounds: list[float]) -> Column:
     return build(0, len(bounds))
 
 
+# Inputs up to this many rows are numbered in a single range.
+SINGLE_RANGE_ROWS = 1_000_000
+
+
 def assign_identity(df: DataFrame, order_by: list[str], column: str, start: int,
                     ranges: int | None = None) -> DataFrame:
     """Add ``column`` = start, start + 1, ... in ``order_by`` order.
@@ -37,8 +41,13 @@ def assign_identity(df: DataFrame, order_by: list[str], column: str, start: int,
     """
     spark = df.sparkSession
     if ranges is None:
-        ranges = max(1, min(256, int(spark.conf.get("spark.sql.shuffle.partitions"))))
+        rows = df.count()
+        per_range = max(SINGLE_RANGE_ROWS, -(-rows // 256))
+        ranges = max(1, -(-rows // per_range))
     lead = F.col(order_by[0])
+    if ranges == 1:
+        w = Window.orderBy(*order_by)
+        return df.withColumn(column, F.lit(start) + F.row_number().over(w) - 1)
     if isinstance(df.schema[order_by[0]].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         lead_num = F.unix_micros(lead.cast("timestamp")).cast("double")
     else:

@@ -22,6 +22,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subledger.session import shared_root
+
 _ORDER = ("changed_at", "change_id")
 
 
@@ -71,7 +73,10 @@ def replay(base: DataFrame, changes: DataFrame, key: str, image: list[str],
           .withColumn("__img_op", F.when(F.col("__applied") & F.col("action").isin("I", "U"), F.col("__img"))))
     ch = _carry_in(ch, key, "__img_op", "__img_prev")
     prior = F.coalesce("__img_prev", "__base")
-    ch = ch.withColumn("__prior", prior)
+    # Both results read the annotated changes; checkpointing them to the
+    # shared folder computes the scans once and cuts the lineage.
+    shared_root(ch.sparkSession)
+    ch = ch.withColumn("__prior", prior).drop("__img_prev", "__pres_prev", "__in_base").checkpoint()
 
     audit_image = F.when(F.col("action") == "I", F.col("__img")).otherwise(F.col("__prior"))
     applied_rows = (ch.where("__applied")

@@ -37,9 +37,9 @@ def bills_with_issued(spark: SparkSession, tables_dir: str, store_dir: str) -> D
     t = Tables(spark, tables_dir)
     store = SnapshotStore(spark, store_dir)
     bills = t.bills
-    if store.latest() is not None:
-        issued = spark.read.parquet(f"{store.root}/v*/issued").select(*bills.columns)
-        bills = bills.unionByName(issued)
+    issued = store.read_all("issued")
+    if issued is not None:
+        bills = bills.unionByName(issued.select(*bills.columns))
     return bills
 
 

@@ -13,7 +13,6 @@ from __future__ import annotations
 import json
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 _MARKER = "_commit"
@@ -23,6 +22,9 @@ class SnapshotStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        # Committed versions and their metadata, read from the markers once;
+        # with a single writer, commits through this object keep it current.
+        self._versions: dict[int, dict] | None = None
 
     def _version_dir(self, version: int) -> str:
         return f"{self.root}/v{version:09d}"
@@ -35,25 +37,42 @@ class SnapshotStore:
         except AnalysisException:
             return None
 
+    def versions(self) -> dict[int, dict]:
+        if self._versions is None:
+            commits = self.commits()
+            rows = [] if commits is None else commits.collect()
+            self._versions = {int(r["version"]): json.loads(r["meta"]) for r in rows}
+        return self._versions
+
     def latest(self) -> tuple[int, dict] | None:
         """(version, metadata) of the newest committed version."""
-        commits = self.commits()
-        if commits is None:
-            return None
-        row = commits.orderBy(F.col("version").desc()).select("version", "meta").first()
-        if row is None:
+        versions = self.versions()
+        if not versions:
             return None
-        return int(row["version"]), json.loads(row["meta"])
+        newest = max(versions)
+        return newest, versions[newest]
 
     def read(self, table: str, version: int | None = None) -> DataFrame | None:
+        """A table of a committed version (the newest by default), following
+        links to the earlier version that holds an unchanged table."""
         if version is None:
             head = self.latest()
             if head is None:
                 return None
             version = head[0]
-        return self.spark.read.parquet(f"{self._version_dir(version)}/{table}")
-
-    def commit(self, tables: dict[str, DataFrame], meta=None, version: int | None = None) -> int:
+        links = self.versions().get(version, {}).get("_links", {})
+        return self.spark.read.parquet(f"{self._version_dir(int(links.get(table, version)))}/{table}")
+
+    def read_all(self, table: str) -> DataFrame | None:
+        """The union of ``table`` over every committed version (for tables
+        that each step appends to, such as audit rows). Folders of steps that
+        never committed are not read."""
+        paths = [f"{self._version_dir(v)}/{table}" for v, meta in sorted(self.versions().items())
+                 if table not in meta.get("_links", {})]
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def commit(self, tables: dict[str, DataFrame], meta=None, version: int | None = None,
+               unchanged: dict[str, int] | None = None) -> int:
         """Write every table of one step, then publish them with a marker.
 
         A table may be given as a function of a reader of the tables written
@@ -61,8 +80,10 @@ class SnapshotStore:
         without recomputing them. ``meta`` is a dict, or a function that receives a reader of the
         tables just written and returns the dict (for figures known only
         after the write, such as the highest id issued). Returns the version
-        number. Writing a version that already has a marker is refused, so a
-        replayed step can never publish twice.
+        number. ``unchanged`` maps tables that this step leaves as they were
+        to the version holding them; they are linked, not rewritten. Writing
+        a version that already has a marker is refused, so a replayed step
+        can never publish twice.
         """
         if version is None:
             head = self.latest()
@@ -80,11 +101,15 @@ class SnapshotStore:
             df.write.mode("overwrite").parquet(f"{folder}/{name}")
         if callable(meta):
             meta = meta(written)
+        meta = dict(meta or {})
+        if unchanged:
+            versions = self.versions()
+            meta["_links"] = {t: int(versions.get(v, {}).get("_links", {}).get(t, v)) for t, v in unchanged.items()}
         marker = self.spark.createDataFrame(
             [(version, json.dumps(meta or {}, sort_keys=True))], "version long, meta string")
         marker.coalesce(1).write.mode("overwrite").json(f"{folder}/{_MARKER}")
+        self.versions()[version] = meta
         return version
 
     def has_version(self, version: int) -> bool:
-        commits = self.commits()
-        return commits is not None and commits.where(F.col("version") == version).limit(1).count() > 0
+        return version in self.versions()
