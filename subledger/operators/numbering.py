@@ -47,7 +47,7 @@ def assign_identity(df: DataFrame, order_by: list[str], column: str, start: int,
     lead = F.col(order_by[0])
     if ranges == 1:
         w = Window.orderBy(*order_by)
-        return df.withColumn(column, F.lit(start) + F.row_number().over(w) - 1)
+        return df.withColumn(column, (F.lit(start) + F.row_number().over(w) - 1).cast("bigint"))
     if isinstance(df.schema[order_by[0]].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
         lead_num = F.unix_micros(lead.cast("timestamp")).cast("double")
     else:
@@ -66,6 +66,6 @@ def assign_identity(df: DataFrame, order_by: list[str], column: str, start: int,
         .alias("__offset"))
     within = Window.partitionBy("__range").orderBy(*order_by)
     return (keyed.join(F.broadcast(offsets), "__range")
-            .withColumn(column, F.lit(start) + F.coalesce(F.col("__offset"), F.lit(0))
-                        + F.row_number().over(within) - 1)
+            .withColumn(column, (F.lit(start) + F.coalesce(F.col("__offset"), F.lit(0))
+                                 + F.row_number().over(within) - 1).cast("bigint"))
             .drop("__lead", "__range", "__offset"))
