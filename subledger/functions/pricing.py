@@ -48,11 +48,24 @@ def order_amount(quantity, price, device_known) -> Column:
             .otherwise(_col(quantity) * _col(price))).cast(AMOUNT)
 
 
-def month_start(year, month) -> Column:
-    """First day of the billed month; NULL when the month is outside 1-12 or
-    the year outside the calendar, so that such bills match nothing."""
+def month_index(year, month) -> Column:
+    """Months since year 0 (year x 12 + month - 1) for months 1-12, else
+    NULL: an integer key for "the billed month" that joins and expands
+    cheaply."""
     y, m = _col(year), _col(month)
-    return F.when(m.between(1, 12) & y.between(1, 9999), F.make_date(y, m, F.lit(1)))
+    return F.when(m.between(1, 12), y.cast("int") * 12 + m - 1)
+
+
+def first_month_index_on_or_after(d) -> Column:
+    """Index of the first month whose first day is on or after ``d``."""
+    d = _col(d)
+    return F.year(d) * 12 + F.month(d) - 1 + F.when(F.dayofmonth(d) > 1, 1).otherwise(0)
+
+
+def last_month_index_on_or_before(d) -> Column:
+    """Index of the last month whose first day is on or before ``d``."""
+    d = _col(d)
+    return F.year(d) * 12 + F.month(d) - 1
 
 
 def month_boundaries(start, end) -> Column:
@@ -60,8 +73,3 @@ def month_boundaries(start, end) -> Column:
     is 1, 1 to 31 January is 0."""
     s, e = _col(start), _col(end)
     return (F.year(e) - F.year(s)) * 12 + (F.month(e) - F.month(s))
-
-
-def first_month_start_on_or_after(d) -> Column:
-    d = _col(d)
-    return F.when(F.dayofmonth(d) == 1, d).otherwise(F.add_months(F.trunc(d, "month"), 1))

@@ -8,10 +8,10 @@ active on the first day of the billed month and has the highest
 cust_plan_id. Joining bills to subscriptions on customer_id and filtering by
 date would pair every bill of a customer with every subscription of that
 customer, which is quadratic for an account with very many of both. Instead
-each subscription is expanded into the first-of-month dates it covers
-(bounded by the billed months), reduced to one row per customer and month
-with a map-side partial aggregate, and bills join that on
-(customer_id, month_start) with at most one match each.
+each subscription is expanded into the months whose first day it covers
+(an integer month index, bounded by the billed months), reduced to one row
+per customer and month with a map-side partial aggregate, and bills join
+that on (customer_id, month index) with at most one match each.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ import datetime as dt
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from subledger.functions.pricing import (first_month_start_on_or_after, month_start,
-                                         monthly_charge, order_amount, services_included)
+from subledger.functions.pricing import (first_month_index_on_or_after, last_month_index_on_or_before,
+                                         month_index, monthly_charge, order_amount, services_included)
 from subledger.schema import AMOUNT
 
 
@@ -60,34 +60,39 @@ def subscription_plans(subscriptions: DataFrame, tariffs: DataFrame) -> DataFram
     return subscriptions.join(plans, "plan_id")
 
 
-def billed_month_range(bills: DataFrame) -> tuple[dt.date | None, dt.date | None]:
-    """First and last valid billed month: two scalars from one aggregate."""
-    row = (bills.select(month_start("year", "month").alias("m"))
+def billed_month_range(bills: DataFrame) -> tuple[int | None, int | None]:
+    """First and last valid billed month index: two scalars from one aggregate."""
+    row = (bills.select(month_index("year", "month").alias("m"))
            .agg(F.min("m").alias("lo"), F.max("m").alias("hi")).first())
     return row["lo"], row["hi"]
 
 
-def active_by_month(subscriptions: DataFrame, tariffs: DataFrame,
-                    first_month: dt.date, last_month: dt.date) -> DataFrame:
-    """One row per (customer_id, month_start) with at least one active
-    subscription: ``top`` is (cust_plan_id, monthly_charges, plan_sp_id) of
-    the active subscription with the highest cust_plan_id and ``active`` the
-    number of active subscriptions.
+def active_by_month(subscriptions: DataFrame, tariffs: DataFrame, first_month: int, last_month: int) -> DataFrame:
+    """One row per (customer_id, month_idx) with at least one active
+    subscription: top_cust_plan_id, top_charge and top_sp_id of the active
+    subscription with the highest cust_plan_id, and ``active`` the number of
+    active subscriptions.
 
-    A subscription is active on a month's first day d when
-    start_date <= d <= end_date; NULL dates never match.
+    A subscription is active in a month when start_date <= the month's
+    first day <= end_date; NULL dates never match. Only months between
+    ``first_month`` and ``last_month`` (indexes) are expanded.
     """
     s = subscription_plans(subscriptions, tariffs).where(
         F.col("customer_id").isNotNull() & F.col("start_date").isNotNull()
         & F.col("end_date").isNotNull())
-    lo = F.greatest(first_month_start_on_or_after("start_date"), F.lit(first_month))
-    hi = F.least(F.trunc("end_date", "month"), F.lit(last_month))
-    months = F.explode(F.sequence(lo, hi, F.expr("INTERVAL 1 MONTH")))
+    lo = F.greatest(first_month_index_on_or_after("start_date"), F.lit(first_month))
+    hi = F.least(last_month_index_on_or_before("end_date"), F.lit(last_month))
+    # max_by keeps the value of the highest cust_plan_id even when it is
+    # NULL, and its fixed-width buffers allow a hash aggregate with a
+    # map-side partial step.
     return (s.where(lo <= hi)
-            .select("customer_id", months.alias("month_start"),
-                    F.struct("cust_plan_id", "monthly_charges", "plan_sp_id").alias("sub"))
-            .groupBy("customer_id", "month_start")
-            .agg(F.max("sub").alias("top"), F.count(F.lit(1)).alias("active")))
+            .select("customer_id", F.explode(F.sequence(lo, hi)).alias("month_idx"),
+                    "cust_plan_id", "monthly_charges", "plan_sp_id")
+            .groupBy("customer_id", "month_idx")
+            .agg(F.max("cust_plan_id").alias("top_cust_plan_id"),
+                 F.max_by("monthly_charges", "cust_plan_id").alias("top_charge"),
+                 F.max_by("plan_sp_id", "cust_plan_id").alias("top_sp_id"),
+                 F.count(F.lit(1)).alias("active")))
 
 
 def priced_bills(bills: DataFrame, subscriptions: DataFrame, tariffs: DataFrame,
@@ -100,22 +105,23 @@ def priced_bills(bills: DataFrame, subscriptions: DataFrame, tariffs: DataFrame,
     highest cust_plan_id, NULL when none is active or the month is outside
     1-12; several active subscriptions are not summed.
     """
-    b = bills.withColumn("month_start", month_start("year", "month"))
+    b = bills.withColumn("month_idx", month_index("year", "month"))
     lo, hi = month_range if month_range is not None else billed_month_range(bills)
     if lo is None:
-        return (b.withColumn("total_amount", F.lit(None).cast("decimal(8,3)"))
+        return (b.drop("month_idx")
+                .withColumn("total_amount", F.lit(None).cast("decimal(8,3)"))
                 .withColumn("yearly_estimate", F.lit(None).cast(AMOUNT))
                 .withColumn("pricing_sp_id", F.lit(None).cast("bigint"))
                 .withColumn("pricing_cust_plan_id", F.lit(None).cast("bigint"))
                 .withColumn("active_subscriptions", F.lit(0).cast("bigint")))
     act = active_by_month(subscriptions, tariffs, lo, hi)
-    return (b.join(act, ["customer_id", "month_start"], "left")
-            .withColumn("total_amount", F.col("top.monthly_charges"))
+    return (b.join(act, ["customer_id", "month_idx"], "left")
+            .withColumn("total_amount", F.col("top_charge"))
             .withColumn("yearly_estimate", (F.col("total_amount") * 12).cast(AMOUNT))
-            .withColumn("pricing_sp_id", F.col("top.plan_sp_id"))
-            .withColumn("pricing_cust_plan_id", F.col("top.cust_plan_id"))
+            .withColumn("pricing_sp_id", F.col("top_sp_id"))
+            .withColumn("pricing_cust_plan_id", F.col("top_cust_plan_id"))
             .withColumn("active_subscriptions", F.coalesce(F.col("active"), F.lit(0)).cast("bigint"))
-            .drop("top", "active"))
+            .drop("top_charge", "top_sp_id", "top_cust_plan_id", "active", "month_idx"))
 
 
 def bill_amounts(bills: DataFrame, subscriptions: DataFrame, tariffs: DataFrame,
