@@ -8,6 +8,7 @@ Catalyst prunes columns and pushes filters into the Parquet reader.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from subledger.schema import TABLES
 
@@ -36,3 +37,19 @@ class Tables:
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}.parquet"
+
+
+def store_table(df: DataFrame, name: str, root: str, mode: str = "errorifexists",
+                partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as table ``name`` under ``root`` with its declared
+    column types and order; returns the path. Partitioning bills by year
+    lets yearly reports prune whole folders. Never write over a table that
+    the same job reads: write a new folder or a new snapshot version."""
+    spec = TABLES[name]
+    typed = df.select(*[F.col(c.name).cast(c.dtype).alias(c.name) for c in spec.columns])
+    path = f"{root.rstrip('/')}/{name}.parquet"
+    writer = typed.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return path

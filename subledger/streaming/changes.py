@@ -87,7 +87,8 @@ class ChangeStreamState:
             return
         settled, pending, seen, meta = self._state(entity)
         parsed = spec["parse"](batch)
-        new = parsed.join(seen, "change_id", "left_anti")
+        # Four outputs read the batch's new changes; keep them for this step.
+        new = parsed.join(seen, "change_id", "left_anti").persist()
         valid = new.where("valid").select(*pending.columns)
         quarantine = new.where(~F.col("valid")).select(
             "change_id", "action", spec["key"], "changed_at", "received_at", F.col("problems").alias("reasons"))
@@ -125,6 +126,7 @@ class ChangeStreamState:
                     "final": final}
 
         store.commit(tables, meta=describe, version=batch_id, unchanged=unchanged)
+        new.unpersist()
 
     def _empty_audit(self, entity: str) -> DataFrame:
         spec = ENTITIES[entity]
