@@ -33,8 +33,9 @@ def normalized_action(action="action") -> Column:
 
 
 def distinct_changes(change_feed: DataFrame) -> DataFrame:
-    """Rows equal in change_id are redelivered copies; keep one."""
-    return change_feed.dropDuplicates(["change_id"])
+    """Rows equal in change_id are redelivered, identical copies; a
+    whole-row distinct keeps one of each with a hash aggregate."""
+    return change_feed.distinct()
 
 
 def _problems(checks: list[tuple[str, Column]]) -> Column:

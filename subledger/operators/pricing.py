@@ -33,8 +33,11 @@ def plan_charges(tariffs: DataFrame) -> DataFrame:
 
 
 def distinct_orders(device_orders: DataFrame) -> DataFrame:
-    """One row per order_id; redelivered copies are identical rows."""
-    return device_orders.dropDuplicates(["order_id"])
+    """One row per order_id. Redelivered copies are identical rows, so a
+    whole-row distinct removes them: a hash aggregate whose map-side step
+    drops local copies before the shuffle (keeping the first value of every
+    text column per order_id would need a sort-based aggregate instead)."""
+    return device_orders.distinct()
 
 
 def priced_orders(device_orders: DataFrame, devices: DataFrame) -> DataFrame:

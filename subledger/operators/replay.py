@@ -47,14 +47,15 @@ def _carry_in(df: DataFrame, key: str, op: str, name: str) -> DataFrame:
 
 
 def replay(base: DataFrame, changes: DataFrame, key: str, image: list[str],
-           chunk: str = "month") -> tuple[DataFrame, DataFrame]:
+           chunk: str = "day") -> tuple[DataFrame, DataFrame]:
     """Apply valid ``changes`` to ``base``.
 
     ``base`` holds ``key`` and the ``image`` columns; ``changes`` holds
     change_id, changed_at, action (I, U or D), ``key`` and the typed new
     ``image`` columns. Returns (snapshot, applied): the table after all
     changes, and one row per applied change with change_id, changed_at,
-    action, ``key`` and the audit image.
+    action, ``key`` and the audit image. ``chunk`` is the time unit that
+    splits a key's changes across tasks.
     """
     img = F.struct(*[F.col(c) for c in image])
     base_rows = base.select(key, img.alias("__base"), F.lit(True).alias("__in_base"))

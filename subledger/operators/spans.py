@@ -4,7 +4,7 @@ Ranges are ordered by start; a range opens a new span when it starts more
 than one day after the latest end of all earlier ranges of the customer.
 The latest earlier end and the running span number are both prefix scans
 (max and sum) that compose across pieces, so a customer's ranges are cut
-into start-year chunks, scanned per (customer, chunk), and each chunk is
+into start-month chunks, scanned per (customer, chunk), and each chunk is
 seeded from a prefix window over per-chunk summaries. An account with a
 third of all subscriptions is thus spread over its chunks instead of one
 task.
@@ -43,7 +43,7 @@ def coverage_spans(subscriptions: DataFrame, gap_days: int = 1) -> DataFrame:
     ranges = (subscriptions.where(F.col("customer_id").isNotNull() & F.col("start_date").isNotNull()
                                   & F.col("end_date").isNotNull() & (F.col("start_date") <= F.col("end_date")))
               .select("customer_id", "cust_plan_id", "start_date", "end_date")
-              .withColumn("__chunk", F.year("start_date")))
+              .withColumn("__chunk", F.year("start_date") * 12 + F.month("start_date")))
     ranges = _prefix(ranges, "end_date", F.max, "__prev_end", inclusive=False)
     opens = (F.col("__prev_end").isNull()
              | (F.col("start_date") > F.date_add("__prev_end", gap_days))).cast("int")

@@ -28,6 +28,7 @@ checkpoint restores the source position.
 from __future__ import annotations
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -64,11 +65,17 @@ class ChangeStreamState:
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
-            for entity in self.bases:
-                self._apply(entity, batch, batch_id)
+            self._each_entity(lambda entity: self._apply(entity, batch, batch_id))
         finally:
             batch.unpersist()
 
+    def _each_entity(self, step) -> None:
+        """Run ``step`` for every entity; the entities' jobs are independent,
+        so they are submitted from parallel threads and share the cluster."""
+        with ThreadPoolExecutor(max_workers=len(self.bases)) as pool:
+            for future in [pool.submit(step, entity) for entity in self.bases]:
+                future.result()
+
     def _state(self, entity: str):
         spec = ENTITIES[entity]
         store = self.stores[entity]
@@ -138,11 +145,13 @@ class ChangeStreamState:
     def flush(self) -> None:
         """Settle every pending change: the end of the feed."""
         empty = self.spark.createDataFrame([], CHANGE_FEED.struct)
-        for entity in self.bases:
+
+        def settle_all(entity: str) -> None:
             head = self.stores[entity].latest()
-            if head is not None and head[1].get("final"):
-                continue
-            self._apply(entity, empty, (head[0] + 1) if head else 0, final=True)
+            if head is None or not head[1].get("final"):
+                self._apply(entity, empty, (head[0] + 1) if head else 0, final=True)
+
+        self._each_entity(settle_all)
 
     # -- reader side -------------------------------------------------------
     def current(self, entity: str) -> DataFrame:
