@@ -1,16 +1,19 @@
 """Versioned snapshot store on Parquet.
 
 Parquet has no UPDATE or DELETE and two writes are never atomic together, so
-every change is written as a new version folder holding all tables of that
-step (for instance the new subscriber snapshot and its audit rows). The
-version becomes visible only when its commit marker is written last; readers
-take the newest committed version, and a crashed writer leaves an
-uncommitted folder that nobody reads. A single writer per store is assumed.
+every change is written as a new version holding all tables of that step
+(for instance the new subscriber snapshot and its audit rows). Each attempt
+at a version writes into its own folder and becomes visible only when its
+commit marker is written last; readers take the newest committed version.
+A crashed attempt leaves a folder that nothing reads and nothing deletes,
+and a retry writes beside it, so no write ever replaces existing files. A
+single writer per store is assumed.
 """
 
 from __future__ import annotations
 
 import json
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
@@ -29,11 +32,15 @@ class SnapshotStore:
     def _version_dir(self, version: int) -> str:
         return f"{self.root}/v{version:09d}"
 
+    def _table_dir(self, version: int, table: str) -> str:
+        meta = self.versions()[version]
+        source = int(meta.get("_links", {}).get(table, version))
+        return f"{self._version_dir(source)}/{self.versions()[source]['_attempt']}/{table}"
+
     def commits(self) -> DataFrame | None:
         """All committed versions with their metadata, or None when empty."""
         try:
-            return self.spark.read.schema("version long, meta string").json(
-                f"{self.root}/v*/{_MARKER}")
+            return self.spark.read.schema("version long, meta string").json(f"{self.root}/v*/{_MARKER}-*")
         except AnalysisException:
             return None
 
@@ -52,6 +59,9 @@ class SnapshotStore:
         newest = max(versions)
         return newest, versions[newest]
 
+    def has_version(self, version: int) -> bool:
+        return version in self.versions()
+
     def read(self, table: str, version: int | None = None) -> DataFrame | None:
         """A table of a committed version (the newest by default), following
         links to the earlier version that holds an unchanged table."""
@@ -60,14 +70,13 @@ class SnapshotStore:
             if head is None:
                 return None
             version = head[0]
-        links = self.versions().get(version, {}).get("_links", {})
-        return self.spark.read.parquet(f"{self._version_dir(int(links.get(table, version)))}/{table}")
+        return self.spark.read.parquet(self._table_dir(version, table))
 
     def read_all(self, table: str) -> DataFrame | None:
         """The union of ``table`` over every committed version (for tables
-        that each step appends to, such as audit rows). Folders of steps that
-        never committed are not read."""
-        paths = [f"{self._version_dir(v)}/{table}" for v, meta in sorted(self.versions().items())
+        that each step appends to, such as audit rows). Attempts that never
+        committed are not read."""
+        paths = [self._table_dir(v, table) for v, meta in sorted(self.versions().items())
                  if table not in meta.get("_links", {})]
         return self.spark.read.parquet(*paths) if paths else None
 
@@ -77,20 +86,21 @@ class SnapshotStore:
 
         A table may be given as a function of a reader of the tables written
         before it in the same step, so later tables build on earlier ones
-        without recomputing them. ``meta`` is a dict, or a function that receives a reader of the
-        tables just written and returns the dict (for figures known only
-        after the write, such as the highest id issued). Returns the version
-        number. ``unchanged`` maps tables that this step leaves as they were
-        to the version holding them; they are linked, not rewritten. Writing
-        a version that already has a marker is refused, so a replayed step
-        can never publish twice.
+        without recomputing them. ``meta`` is a dict, or a function that
+        receives that reader and returns the dict (for figures known only
+        after the write, such as the highest id issued). ``unchanged`` maps
+        tables that this step leaves as they were to the version holding
+        them; they are linked, not rewritten. Returns the version number.
+        Committing a version that already has a marker is refused, so a
+        replayed step can never publish twice.
         """
         if version is None:
             head = self.latest()
             version = 0 if head is None else head[0] + 1
         elif self.has_version(version):
             raise ValueError(f"version {version} is already committed")
-        folder = self._version_dir(version)
+        attempt = uuid.uuid4().hex
+        folder = f"{self._version_dir(version)}/{attempt}"
 
         def written(name: str) -> DataFrame:
             return self.spark.read.parquet(f"{folder}/{name}")
@@ -98,18 +108,15 @@ class SnapshotStore:
         for name, df in tables.items():
             if callable(df):
                 df = df(written)
-            df.write.mode("overwrite").parquet(f"{folder}/{name}")
+            df.write.mode("errorifexists").parquet(f"{folder}/{name}")
         if callable(meta):
             meta = meta(written)
         meta = dict(meta or {})
+        meta["_attempt"] = attempt
         if unchanged:
             versions = self.versions()
             meta["_links"] = {t: int(versions.get(v, {}).get("_links", {}).get(t, v)) for t, v in unchanged.items()}
-        marker = self.spark.createDataFrame(
-            [(version, json.dumps(meta or {}, sort_keys=True))], "version long, meta string")
-        marker.coalesce(1).write.mode("overwrite").json(f"{folder}/{_MARKER}")
+        marker = self.spark.createDataFrame([(version, json.dumps(meta, sort_keys=True))], "version long, meta string")
+        marker.coalesce(1).write.mode("errorifexists").json(f"{self._version_dir(version)}/{_MARKER}-{attempt}")
         self.versions()[version] = meta
         return version
-
-    def has_version(self, version: int) -> bool:
-        return version in self.versions()
