@@ -16,7 +16,6 @@ def spark():
     session = build_session(master="local[*]", shuffle_partitions=8, app_name="subledger-tests")
     if not session.conf.get("spark.checkpoint.dir", None) and not session.sparkContext.getCheckpointDir():
         folder = tempfile.mkdtemp(prefix="subledger-tests-")
-        session.conf.set("spark.checkpoint.dir", folder)
         session.sparkContext.setCheckpointDir(folder)
     yield session
     session.stop()
