@@ -81,6 +81,25 @@ def check_foreign_key(child: DataFrame, table: str, column: str, parent: DataFra
                     F.col(key).cast("bigint").alias("row_key")))
 
 
+def check_foreign_keys(tables: dict[str, DataFrame]) -> list[DataFrame]:
+    """Every reference check, one anti-join per parent table: the non-null
+    references of all children of a parent are unioned first, so the
+    parent's keys are shuffled once however many tables refer to it."""
+    out = []
+    for parent, parent_column in dict.fromkeys((p, pc) for _, _, p, pc in FOREIGN_KEYS):
+        refs = None
+        for table, column, p, pc in FOREIGN_KEYS:
+            if (p, pc) != (parent, parent_column):
+                continue
+            part = tables[table].where(F.col(column).isNotNull()).select(
+                F.lit(table).alias("table_name"), F.lit(f"fk:{column}").alias("rule"),
+                F.col(TABLES[table].key).cast("bigint").alias("row_key"), F.col(column).alias("__ref"))
+            refs = part if refs is None else refs.unionByName(part)
+        keys = tables[parent].select(F.col(parent_column).alias("__ref"))
+        out.append(refs.join(keys, "__ref", "left_anti").select("table_name", "rule", "row_key"))
+    return out
+
+
 def check_email(subscribers: DataFrame) -> DataFrame:
     return _violations(subscribers, "subscribers", "email",
                        F.col("email").isNotNull() & ~email_ok("email"))
@@ -95,7 +114,7 @@ def integrity_report(tables: dict[str, DataFrame]) -> DataFrame:
     """Every not-null, key, reference, e-mail and cycle violation, each once."""
     parts = [check_not_null(tables[t], t, cols) for t, cols in NOT_NULL.items()]
     parts += [check_primary_key(tables[t], t) for t in REPORT_TABLES]
-    parts += [check_foreign_key(tables[t], t, c, tables[p], pc) for t, c, p, pc in FOREIGN_KEYS]
+    parts += check_foreign_keys(tables)
     parts += [check_email(tables["subscribers"]), check_cycle(tables["tariffs"])]
     report = parts[0]
     for p in parts[1:]:

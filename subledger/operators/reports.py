@@ -185,19 +185,24 @@ def large_order_customers(device_orders: DataFrame, devices: DataFrame, from_dat
 
 def customer_summary(subscribers: DataFrame, subscriptions: DataFrame, signups: DataFrame,
                      bills: DataFrame, device_orders: DataFrame, devices: DataFrame) -> DataFrame:
-    """One profile row per subscriber. Each child table is aggregated by
-    customer_id on its own (map-side partial counts), then the small
-    per-customer aggregates are joined to the subscriber keys."""
-    def counted(df, name):
-        return df.groupBy("customer_id").agg(F.count(F.lit(1)).alias(name))
-    orders = priced_orders(device_orders, devices).groupBy("customer_id").agg(
-        F.count(F.lit(1)).alias("orders"), F.sum("amount").alias("order_total"))
-    out = subscribers.select("customer_id")
-    for part in (counted(subscriptions, "subscriptions"), counted(signups, "registrations"),
-                 counted(bills, "bills"), orders):
-        out = out.join(part, "customer_id", "left")
-    return out.select(
-        "customer_id",
-        *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
-          for c in ("subscriptions", "registrations", "bills", "orders")],
-        F.coalesce("order_total", F.lit(0)).cast(AMOUNT).alias("order_total"))
+    """One profile row per subscriber. The child tables are reduced to
+    tagged (customer_id, counts, amount) rows, unioned and aggregated once
+    by customer_id with a map-side partial step, then joined to the
+    subscriber keys: one shuffle of child rows and one join."""
+    zero, one = F.lit(0), F.lit(1)
+    no_amount = F.lit(None).cast(AMOUNT)
+
+    def tagged(df, slot, amount=no_amount):
+        flags = [one if i == slot else zero for i in range(4)]
+        return df.select("customer_id", *[f.alias(f"n{i}") for i, f in enumerate(flags)], amount.alias("amount"))
+
+    orders = priced_orders(device_orders, devices)
+    rows = (tagged(subscriptions, 0).unionByName(tagged(signups, 1)).unionByName(tagged(bills, 2))
+            .unionByName(tagged(orders, 3, F.col("amount"))))
+    counts = rows.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        *[F.sum(f"n{i}").alias(f"n{i}") for i in range(4)], F.sum("amount").alias("order_total"))
+    names = ("subscriptions", "registrations", "bills", "orders")
+    return (subscribers.select("customer_id").join(counts, "customer_id", "left")
+            .select("customer_id",
+                    *[F.coalesce(f"n{i}", zero).cast("bigint").alias(n) for i, n in enumerate(names)],
+                    F.coalesce("order_total", zero).cast(AMOUNT).alias("order_total")))
