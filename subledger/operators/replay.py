@@ -22,6 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from subledger.operators.joins import broadcast_if_small
 from subledger.session import shared_root
 
 _ORDER = ("changed_at", "change_id")
@@ -58,12 +59,22 @@ def replay(base: DataFrame, changes: DataFrame, key: str, image: list[str],
     splits a key's changes across tasks.
     """
     img = F.struct(*[F.col(c) for c in image])
-    base_rows = base.select(key, img.alias("__base"), F.lit(True).alias("__in_base"))
-    ch = (changes.where(F.col(key).isNotNull())
-          .select(key, "change_id", "changed_at", "action", img.alias("__img"))
-          .withColumn("__chunk", F.date_trunc(chunk, F.col("changed_at").cast("timestamp")))
-          .withColumn("__pres_op", F.when(F.col("action") == "I", True).when(F.col("action") == "D", False))
-          .join(base_rows, key, "left"))
+    spark = changes.sparkSession
+    shared_root(spark)
+    prepared = (changes.where(F.col(key).isNotNull())
+                .select(key, "change_id", "changed_at", "action", img.alias("__img"))
+                .withColumn("__chunk", F.date_trunc(chunk, F.col("changed_at").cast("timestamp")))
+                .withColumn("__pres_op", F.when(F.col("action") == "I", True).when(F.col("action") == "D", False))
+                .checkpoint())
+    # Only base rows of changed keys matter. The changed keys are counted
+    # and, when they fit the broadcast threshold, broadcast into a semi-join
+    # and the final anti-join, so the base table is scanned but never
+    # shuffled; beyond it both joins shuffle as usual.
+    changed_keys = prepared.select(key).distinct()
+    small_keys = broadcast_if_small(changed_keys, changed_keys.count(), 16)
+    base_rows = (base.join(small_keys, key, "left_semi")
+                 .select(key, img.alias("__base"), F.lit(True).alias("__in_base")))
+    ch = prepared.join(base_rows, key, "left")
 
     ch = _carry_in(ch, key, "__pres_op", "__pres_prev")
     present_before = F.coalesce("__pres_prev", "__in_base", F.lit(False))
@@ -76,7 +87,6 @@ def replay(base: DataFrame, changes: DataFrame, key: str, image: list[str],
     prior = F.coalesce("__img_prev", "__base")
     # Both results read the annotated changes; checkpointing them to the
     # shared folder computes the scans once and cuts the lineage.
-    shared_root(ch.sparkSession)
     ch = ch.withColumn("__prior", prior).drop("__img_prev", "__pres_prev", "__in_base").checkpoint()
 
     audit_image = F.when(F.col("action") == "I", F.col("__img")).otherwise(F.col("__prior"))
@@ -90,7 +100,7 @@ def replay(base: DataFrame, changes: DataFrame, key: str, image: list[str],
     final = (ch.groupBy(key)
              .agg(F.max(F.struct(*[F.col(c) for c in _ORDER], present_after.alias("present"),
                                  image_after.alias("img"))).alias("__last")))
-    untouched = base.join(final.select(key), key, "left_anti").select(key, *image)
+    untouched = base.join(small_keys, key, "left_anti").select(key, *image)
     touched = (final.where("__last.present")
                .select(key, *[F.col(f"__last.img.{c}").alias(c) for c in image]))
     return untouched.unionByName(touched), applied_rows

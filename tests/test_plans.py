@@ -33,3 +33,18 @@ def test_period_filters_reach_scans(spark, data_root):
 def test_year_filter_reaches_bill_scan(spark, data_root):
     plan = plan_of(reports.leading_provider_for_year(spark, f"{data_root}/sf0.001"))
     assert "EqualTo(year,2019)" in plan, plan
+
+
+def test_broadcast_only_when_measured_size_fits(spark):
+    from subledger.operators.joins import broadcast_if_small
+    big = spark.range(1000).withColumnRenamed("id", "k")
+    keys = spark.range(10).withColumnRenamed("id", "k").checkpoint()
+    joined = big.join(broadcast_if_small(keys, 10, 16), "k", "left_semi")
+    assert "BroadcastHashJoin" in joined._jdf.queryExecution().sparkPlan().toString()
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert broadcast_if_small(keys, 10, 16) is keys
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert broadcast_if_small(keys, 10 ** 9, 16) is keys
