@@ -27,3 +27,14 @@ def broadcast_if_small(df: DataFrame, rows: int, bytes_per_row: int) -> DataFram
     The caller passes a row count it has measured, never a guess."""
     limit = broadcast_limit(df)
     return F.broadcast(df) if 0 < rows * bytes_per_row <= limit else df
+
+
+def unseen(rows: DataFrame, seen: DataFrame, key: str) -> DataFrame:
+    """Rows of ``rows`` whose ``key`` is not in ``seen``, where ``rows`` is
+    a small batch and ``seen`` a large, growing set of keys. The batch's
+    keys are counted and, when they fit, broadcast into a semi-join that
+    scans ``seen`` without shuffling it; only the small overlap is then
+    anti-joined away."""
+    keys = rows.select(key).distinct()
+    overlap = seen.select(key).join(broadcast_if_small(keys, keys.count(), 16), key, "left_semi")
+    return rows.join(overlap.distinct(), key, "left_anti")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from subledger.operators import feed
 from subledger.operators.audit import audit_rows
+from subledger.operators.joins import broadcast_if_small, unseen
 from subledger.operators.replay import replay
 from subledger.schema import SUBSCRIBERS, SUBSCRIPTIONS
 from subledger.session import new_run_dir
@@ -76,7 +77,7 @@ def _ingest(spark: SparkSession, store: SnapshotStore, base: DataFrame, parsed:
         version, meta = head
         base = store.read(table, version)
         consumed = store.read("consumed", version)
-        parsed = parsed.join(consumed, "change_id", "left_anti")
+        parsed = unseen(parsed, consumed, "change_id")
         first_id = int(meta.get("audit_high_water", 0)) + 1
     valid = parsed.where("valid")
     quarantine = parsed.where(~F.col("valid")).select(
@@ -144,6 +145,9 @@ def check_deletable(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     requests = (t.change_feed.where((F.col("entity") == "subscriber") & (feed.normalized_action() == "D"))
                 .select("customer_id").where(F.col("customer_id").isNotNull()).distinct())
+    # Delete requests are few next to the child tables: counted, and
+    # broadcast when they fit, so the children are scanned, not shuffled.
+    requests = broadcast_if_small(requests, requests.count(), 16)
     parts = []
     for name in CHILD_TABLES:
         child = getattr(t, name).select("customer_id").join(requests, "customer_id", "left_semi")

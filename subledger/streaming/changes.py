@@ -35,6 +35,7 @@ from pyspark.sql import functions as F
 
 from subledger.operators import feed
 from subledger.operators.audit import audit_rows
+from subledger.operators.joins import unseen
 from subledger.operators.replay import replay
 from subledger.schema import CHANGE_FEED, SUBSCRIBERS, SUBSCRIPTIONS
 from subledger.sources.store import SnapshotStore
@@ -95,7 +96,7 @@ class ChangeStreamState:
         settled, pending, seen, meta = self._state(entity)
         parsed = spec["parse"](batch)
         # Four outputs read the batch's new changes; keep them for this step.
-        new = parsed.join(seen, "change_id", "left_anti").persist()
+        new = unseen(parsed, seen, "change_id").persist()
         valid = new.where("valid").select(*pending.columns)
         quarantine = new.where(~F.col("valid")).select(
             "change_id", "action", spec["key"], "changed_at", "received_at", F.col("problems").alias("reasons"))
