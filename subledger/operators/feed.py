@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from subledger.functions.clock import ntz_micros
 from subledger.functions.text import email_ok, text_to_date, text_to_int, text_to_long, too_long
 
 ACTIONS = ("I", "U", "D")
@@ -121,8 +122,10 @@ def type_violations(change_feed: DataFrame) -> DataFrame:
 def late_change_summary(change_feed: DataFrame, late_after_seconds: int = 86400) -> DataFrame:
     """How late changes arrive per entity and action, to size the lateness
     allowance of the change stream."""
-    lag = F.floor((F.unix_micros(F.col("received_at").cast("timestamp"))
-                   - F.unix_micros(F.col("changed_at").cast("timestamp"))) / 1_000_000).cast("bigint")
+    # Difference of the zone-free timestamps themselves, so no session time
+    # zone (or daylight-saving shift) enters the lag.
+    micros = ntz_micros("received_at") - ntz_micros("changed_at")
+    lag = F.floor(micros / 1_000_000).cast("bigint")
     return (distinct_changes(change_feed)
             .select("entity", normalized_action().alias("action"), lag.alias("lag"))
             .groupBy("entity", "action")

@@ -15,6 +15,21 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from subledger.functions.clock import ntz_micros
+
+
+def _sortable_number(value: Column, dtype: T.DataType) -> Column:
+    """A double that orders like ``value``. Dates and zone-free timestamps
+    are measured from the epoch without passing through a time zone, so a
+    daylight-saving gap cannot reorder them."""
+    if isinstance(dtype, T.TimestampNTZType):
+        return ntz_micros(value).cast("double")
+    if isinstance(dtype, T.TimestampType):
+        return F.unix_micros(value).cast("double")
+    if isinstance(dtype, T.DateType):
+        return F.datediff(value, F.lit("1970-01-01").cast("date")).cast("double")
+    return value.cast("double")
+
 
 def _range_index(value: Column, bounds: list[float]) -> Column:
     """Index of the range that holds ``value``: a balanced comparison tree
@@ -44,14 +59,10 @@ def assign_identity(df: DataFrame, order_by: list[str], column: str, start: int,
         rows = df.count()
         per_range = max(SINGLE_RANGE_ROWS, -(-rows // 256))
         ranges = max(1, -(-rows // per_range))
-    lead = F.col(order_by[0])
     if ranges == 1:
         w = Window.orderBy(*order_by)
         return df.withColumn(column, (F.lit(start) + F.row_number().over(w) - 1).cast("bigint"))
-    if isinstance(df.schema[order_by[0]].dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
-        lead_num = F.unix_micros(lead.cast("timestamp")).cast("double")
-    else:
-        lead_num = lead.cast("double")
+    lead_num = _sortable_number(F.col(order_by[0]), df.schema[order_by[0]].dataType)
     keyed = df.withColumn("__lead", lead_num)
     bounds = []
     if ranges > 1:

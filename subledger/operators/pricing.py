@@ -16,7 +16,6 @@ that on (customer_id, month index) with at most one match each.
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F

@@ -47,6 +47,13 @@ def _carry_in(df: DataFrame, key: str, op: str, name: str) -> DataFrame:
             .drop("__in", "__prev"))
 
 
+def _chunk_of(changed_at, unit: str):
+    """The day (or the first day of the month or year) of a zone-free
+    change time; no time zone is involved."""
+    day = changed_at.cast("date")
+    return day if unit == "day" else F.trunc(day, unit)
+
+
 def replay(base: DataFrame, changes: DataFrame, key: str, image: list[str],
            chunk: str = "day") -> tuple[DataFrame, DataFrame]:
     """Apply valid ``changes`` to ``base``.
@@ -63,7 +70,7 @@ def replay(base: DataFrame, changes: DataFrame, key: str, image: list[str],
     shared_root(spark)
     prepared = (changes.where(F.col(key).isNotNull())
                 .select(key, "change_id", "changed_at", "action", img.alias("__img"))
-                .withColumn("__chunk", F.date_trunc(chunk, F.col("changed_at").cast("timestamp")))
+                .withColumn("__chunk", _chunk_of(F.col("changed_at"), chunk))
                 .withColumn("__pres_op", F.when(F.col("action") == "I", True).when(F.col("action") == "D", False))
                 .checkpoint())
     # Only base rows of changed keys matter. The changed keys are counted

@@ -4,7 +4,6 @@ DataFrames that Catalyst inlines into whatever reads them."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from subledger.functions.pricing import services_included
 from subledger.operators.pricing import distinct_orders

@@ -15,6 +15,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.functions.clock import wall_clock
+
 from subledger.operators import feed
 from subledger.operators.audit import audit_rows
 from subledger.operators.joins import broadcast_if_small, unseen
@@ -63,7 +65,7 @@ def subscriber_state_as_of(spark: SparkSession, tables_dir: str,
     """The subscriber table as it stood at ``instant``: every valid change
     that happened before it, whenever it was received."""
     t = Tables(spark, tables_dir)
-    changes = feed.subscriber_changes(t.change_feed.where(F.col("changed_at") < F.lit(instant)))
+    changes = feed.subscriber_changes(t.change_feed.where(F.col("changed_at") < wall_clock(instant)))
     snapshot, _ = replay(t.subscribers, changes.where("valid"), "customer_id", SUBSCRIBER_IMAGE)
     return snapshot.select(*SUBSCRIBERS.names)
 

@@ -33,6 +33,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from subledger.functions.clock import wall_clock
 from subledger.operators import feed
 from subledger.operators.audit import audit_rows
 from subledger.operators.joins import unseen
@@ -111,8 +112,8 @@ class ChangeStreamState:
             settle_before = dt.datetime.min
         else:
             settle_before = latest_seen - self.allowance
-        due = waiting.where(F.col("changed_at") < F.lit(settle_before))
-        later = waiting.where(F.col("changed_at") >= F.lit(settle_before))
+        due = waiting.where(F.col("changed_at") < wall_clock(settle_before))
+        later = waiting.where(F.col("changed_at") >= wall_clock(settle_before))
         first_id = int(meta.get("audit_high_water", 0)) + 1
         head = store.latest()
         tables = {"pending": later, "seen": new.select("change_id"), "quarantine": quarantine}

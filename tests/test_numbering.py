@@ -15,3 +15,17 @@ def test_ties_broken_by_later_columns(spark):
     df = spark.createDataFrame([(1, 3), (1, 1), (0, 9), (1, 2)], "a long, b long")
     out = assign_identity(df, ["a", "b"], "n", 1, ranges=3)
     assert [(r.a, r.b, r.n) for r in out.orderBy("n").collect()] == [(0, 9, 1), (1, 1, 2), (1, 2, 3), (1, 3, 4)]
+
+
+def test_zone_free_timestamps_keep_order_across_a_clock_change(spark):
+    import datetime as dt
+    # Local times around a spring-forward gap, as zone-free timestamps.
+    times = [dt.datetime(2024, 3, 10, 1, 50) + dt.timedelta(minutes=5 * i) for i in range(40)]
+    df = spark.createDataFrame([(t, i) for i, t in enumerate(times)], "at timestamp_ntz, i long")
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        out = assign_identity(df, ["at", "i"], "n", 1, ranges=6)
+        assert [r.i for r in out.orderBy("n").collect()] == list(range(40))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)

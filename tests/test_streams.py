@@ -6,7 +6,6 @@ import tempfile
 import pytest
 from pyspark.sql import functions as F
 
-from subledger.plans import changes
 from subledger.sources.tables import Tables
 from subledger.streaming.changes import ChangeStreamState, run_change_stream
 from subledger.streaming.orders import run_order_revenue_stream
