@@ -13,7 +13,7 @@ CHANGE_SCHEMA = "change_id long, changed_at timestamp_ntz, action string, custom
 
 
 def fold(base, changes):
-    """Reference: apply changes one by one in (changed_at, change_id) order."""
+    """Brute force: apply changes one by one in (changed_at, change_id) order."""
     table = {k: (n, c) for k, n, c in base}
     applied = []
     for cid, at, action, key, name, city in sorted(changes, key=lambda r: (r[1], r[0])):
