@@ -19,7 +19,7 @@ from subledger.schema import AMOUNT
 
 def provider_year_revenue(priced: DataFrame, subscriptions: DataFrame, tariffs: DataFrame,
                           providers: DataFrame) -> DataFrame:
-    """Billed revenue per (sp_id, year) as the stored procedures define it.
+    """Billed revenue per (sp_id, year), with each bill credited per subscription.
 
     Every bill of a year is paired with every subscription its customer holds
     to one of the provider's plans, whatever the dates, so a bill counts once
