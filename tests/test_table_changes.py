@@ -74,3 +74,14 @@ def test_store_table_round_trip_partitioned(spark, data_root):
     assert back.count() == src.bills.count()
     plan = back.where("year = 2019")._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters" in plan and "year" in plan
+
+
+def test_update_from_keeps_row_count_and_latest_source(spark):
+    from subledger.operators.maintenance import update_from
+    details = spark.createDataFrame([(1, None, "a"), (2, "x", None), (3, "y", "b")],
+                                    "mplan_id long, calling string, sms string")
+    patches = spark.createDataFrame([(1, "Roaming", "Unlimited", 1), (1, "Unlimited", "Roaming", 2), (9, "z", "z", 1)],
+                                    "mplan_id long, calling string, sms string, seq int")
+    out = update_from(details, patches, "mplan_id", ["calling", "sms"], order_by="seq")
+    assert out.columns == details.columns
+    assert sorted(tuple(r) for r in out.collect()) == [(1, "Unlimited", "Roaming"), (2, "x", None), (3, "y", "b")]
