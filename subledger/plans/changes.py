@@ -19,6 +19,7 @@ from subledger.functions.clock import wall_clock
 
 from subledger.operators import feed
 from subledger.operators.audit import audit_rows
+from subledger.operators.integrity import check_delete
 from subledger.operators.joins import broadcast_if_small, unseen
 from subledger.operators.replay import replay
 from subledger.schema import SUBSCRIBERS, SUBSCRIPTIONS
@@ -150,12 +151,4 @@ def check_deletable(spark: SparkSession, tables_dir: str) -> DataFrame:
     # Delete requests are few next to the child tables: counted, and
     # broadcast when they fit, so the children are scanned, not shuffled.
     requests = broadcast_if_small(requests, requests.count(), 16)
-    parts = []
-    for name in CHILD_TABLES:
-        child = getattr(t, name).select("customer_id").join(requests, "customer_id", "left_semi")
-        parts.append(child.groupBy("customer_id").agg(F.count(F.lit(1)).alias("child_rows"))
-                     .select("customer_id", F.lit(name).alias("child_table"), "child_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    return check_delete(requests, "customer_id", {name: getattr(t, name) for name in CHILD_TABLES})
