@@ -4,13 +4,9 @@ Two subscribers are linked when their trimmed, lower-cased e-mails are equal
 and non-empty, or their phone numbers reduced to digits are equal with at
 least 7 digits; clusters are the connected components of these links.
 
-Links are never expanded into pairs: each subscriber points at its (at most
-two) match keys, forming a bipartite graph, and labels propagate through the
-keys: every key takes the smallest label of its members (a partial
-aggregate, however many subscribers share the key), every subscriber the
-smallest label of its keys. Iteration stops when no label decreases; each
-round's labels are checkpointed to the shared folder, so lineage stays
-short and a lost executor costs one round.
+Links are never expanded into pairs: every match key ties its members to
+the smallest one (a partial aggregate, however many subscribers share the
+key), and the components of these ties are the clusters.
 """
 
 from __future__ import annotations
@@ -19,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from subledger.functions.text import digits_only
-from subledger.session import shared_root
+from subledger.operators.components import connected_components
+from subledger.sources.interim import materialize
 
 MIN_PHONE_DIGITS = 7
 
@@ -35,28 +32,14 @@ def match_keys(subscribers: DataFrame) -> DataFrame:
     return emails.unionByName(phones).distinct()
 
 
-def identity_clusters(subscribers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def identity_clusters(subscribers: DataFrame) -> DataFrame:
     """customer_id, cluster_id (smallest id in its component) and
     cluster_size for every subscriber."""
-    spark = subscribers.sparkSession
-    shared_root(spark)
-    keys = match_keys(subscribers).checkpoint()
-    labels = subscribers.select("customer_id", F.col("customer_id").alias("label")).distinct().checkpoint()
-    total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-    for _ in range(max_rounds):
-        key_label = (keys.join(labels, "customer_id").groupBy("match_key")
-                     .agg(F.min("label").alias("key_label")))
-        reached = (keys.join(key_label, "match_key").groupBy("customer_id")
-                   .agg(F.min("key_label").alias("reached")))
-        labels = (labels.join(reached, "customer_id", "left")
-                  .select("customer_id", F.least("label", F.coalesce("reached", "label")).alias("label"))
-                  .checkpoint())
-        new_total = labels.agg(F.sum(F.col("label").cast("decimal(38,0)"))).first()[0]
-        if new_total == total:
-            break
-        total = new_total
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-    sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
-    return labels.join(sizes, "label").select(
-        "customer_id", F.col("label").alias("cluster_id"), "cluster_size")
+    keys = materialize(match_keys(subscribers), "identity")
+    first = keys.groupBy("match_key").agg(F.min("customer_id").alias("first_id"))
+    found = connected_components(keys.join(first, "match_key"), "customer_id", "first_id")
+    labels = (subscribers.select("customer_id").distinct()
+              .join(found.withColumnRenamed("node", "customer_id"), "customer_id", "left")
+              .select("customer_id", F.coalesce("component", "customer_id").alias("cluster_id")))
+    sizes = labels.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_size"))
+    return labels.join(sizes, "cluster_id").select("customer_id", "cluster_id", "cluster_size")

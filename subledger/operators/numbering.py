@@ -1,82 +1,43 @@
 """Consecutive surrogate keys at scale.
 
 ``monotonically_increasing_id`` leaves gaps and a window without a partition
-runs in one task. Here the rows are cut into ranges of the leading sort
-column at approximate quantiles, each range is counted, the counts are
-prefix-summed over the (few) ranges, and ``row_number`` inside each range
-adds the offset. Only the range boundaries and per-range counts, both
-bounded by the number of ranges, are small; no row passes through the
-driver. The numbering depends only on the data, never on partitioning.
+runs in one task. Here the rows are range-partitioned by the whole sort key,
+sorted and written once with their position inside the partition; the
+partitions are counted and each row adds the rows of the partitions before
+its own. There is one shuffle at every size, and no row passes through the
+driver. The numbering depends only on the data, never on the partitioning.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from subledger.functions.clock import ntz_micros
+from subledger.sources.interim import materialize
 
-
-def _sortable_number(value: Column, dtype: T.DataType) -> Column:
-    """A double that orders like ``value``. Dates and zone-free timestamps
-    are measured from the epoch without passing through a time zone, so a
-    daylight-saving gap cannot reorder them."""
-    if isinstance(dtype, T.TimestampNTZType):
-        return ntz_micros(value).cast("double")
-    if isinstance(dtype, T.TimestampType):
-        return F.unix_micros(value).cast("double")
-    if isinstance(dtype, T.DateType):
-        return F.datediff(value, F.lit("1970-01-01").cast("date")).cast("double")
-    return value.cast("double")
-
-
-def _range_index(value: Column, bounds: list[float]) -> Column:
-    """Index of the range that holds ``value``: a balanced comparison tree
-    over the sorted boundaries, so each row does log2(n) comparisons."""
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi + 1) // 2
-        return F.when(value < F.lit(bounds[mid - 1]), build(lo, mid - 1)).otherwise(build(mid, hi))
-    return build(0, len(bounds))
-
-
-# Inputs up to this many rows are numbered in a single range.
-SINGLE_RANGE_ROWS = 1_000_000
+# Bits that monotonically_increasing_id keeps for the row inside a partition.
+ROW_BITS = 33
 
 
 def assign_identity(df: DataFrame, order_by: list[str], column: str, start: int,
-                    ranges: int | None = None) -> DataFrame:
+                    rows_per_range: int = 1_000_000) -> DataFrame:
     """Add ``column`` = start, start + 1, ... in ``order_by`` order.
 
-    The first ``order_by`` column must be numeric, a date or a timestamp;
-    the later ones break ties. Rows equal in every ``order_by`` column get
-    an arbitrary but consecutive order, so callers pass a unique key last.
+    Rows equal in every ``order_by`` column get an arbitrary but consecutive
+    order, so callers pass a unique key last. The number of ranges grows
+    with the rows, at ``rows_per_range`` each, and is never below the
+    session's shuffle partitions.
     """
     spark = df.sparkSession
-    if ranges is None:
-        rows = df.count()
-        per_range = max(SINGLE_RANGE_ROWS, -(-rows // 256))
-        ranges = max(1, -(-rows // per_range))
-    if ranges == 1:
-        w = Window.orderBy(*order_by)
-        return df.withColumn(column, (F.lit(start) + F.row_number().over(w) - 1).cast("bigint"))
-    lead_num = _sortable_number(F.col(order_by[0]), df.schema[order_by[0]].dataType)
-    keyed = df.withColumn("__lead", lead_num)
-    bounds = []
-    if ranges > 1:
-        probs = [i / ranges for i in range(1, ranges)]
-        bounds = sorted(set(b for b in keyed.approxQuantile("__lead", probs, 0.001) if b is not None))
-    keyed = keyed.withColumn("__range", _range_index(F.col("__lead"), bounds) if bounds else F.lit(0))
-    counts = keyed.groupBy("__range").agg(F.count(F.lit(1)).alias("__n"))
-    # At most ``ranges`` rows: the prefix sum runs over range counts, not rows.
-    offsets = counts.select(
-        "__range",
-        (F.sum("__n").over(Window.orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)))
-        .alias("__offset"))
-    within = Window.partitionBy("__range").orderBy(*order_by)
-    return (keyed.join(F.broadcast(offsets), "__range")
-            .withColumn(column, (F.lit(start) + F.coalesce(F.col("__offset"), F.lit(0))
-                                 + F.row_number().over(within) - 1).cast("bigint"))
-            .drop("__lead", "__range", "__offset"))
+    ranges = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // rows_per_range))
+    ranged = materialize(
+        df.repartitionByRange(ranges, *order_by).sortWithinPartitions(*order_by)
+        .withColumn("__at", F.monotonically_increasing_id()), "numbering")
+    part = F.shiftright("__at", ROW_BITS)
+    counts = ranged.groupBy(part.alias("__part")).agg(F.count(F.lit(1)).alias("__n"))
+    # One row per range: the running sum is over counts, not over rows.
+    before = counts.select("__part", (F.sum("__n").over(Window.orderBy("__part")) - F.col("__n")).alias("__before"))
+    return (ranged.withColumn("__part", part).join(F.broadcast(before), "__part")
+            .withColumn(column, (F.lit(start) + F.col("__before")
+                                 + F.col("__at").bitwiseAND(F.lit((1 << ROW_BITS) - 1))).cast("bigint"))
+            .drop("__at", "__part", "__before"))

@@ -3,7 +3,6 @@ folder that jobs use for checkpoints, snapshots and run outputs."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -39,18 +38,17 @@ def shared_root(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Jobs write checkpoints, snapshots and results under it, so that a lost
-    executor never takes state with it. On a cluster the folder must be set
-    by whoever owns the cluster and the library never picks one; only a
-    local-mode session without it gets a fresh scratch folder.
+    executor never takes state with it. Where the setting is absent the
+    folder is one inside the SQL warehouse, the other place that a driver
+    and its executors share; it is recorded in the session, so every later
+    call returns the same path.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root and spark.sparkContext.master.startswith("local"):
-        root = tempfile.mkdtemp(prefix="subledger-")
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; set it to a shared folder")
-    spark.sparkContext.setCheckpointDir(root)
+        root = f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/_shared"
+        spark.conf.set("spark.checkpoint.dir", root)
+    if spark.sparkContext.getCheckpointDir() is None:
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
