@@ -8,12 +8,12 @@ same shingles in both. The sum of a part's shingles is the signature, and
 documents that share a signature are candidates.
 
 Documents with equal sets count as one. Within a signature every set is
-compared with the smallest one only; after those links are known, sets that
-share a signature but lie in different components are compared with each
-other. A group of thousands of near copies therefore costs comparisons in
-proportion to its size, and no link between components is lost.
-Candidates pass a parity sketch (which never rejects a joinable pair) before
-their shingles are compared.
+first compared with the smallest one and with the one before it; after those
+links are known, sets that share a signature but lie in different components
+are compared with each other. A group of thousands of near copies therefore
+costs comparisons in proportion to its size, and no link between components
+is lost. Candidates pass a parity sketch (which never rejects a joinable
+pair) before their shingles are compared.
 
 Defined results: a text without words, an empty or null text has no
 shingles and links with nothing; repeated rows link with each other; a null
@@ -29,11 +29,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from subledger.llm.runs import runs
 from subledger.llm.words import mix, pieces, shingles, words
 from subledger.operators.components import connected_components
 from subledger.sources.interim import materialize
 
 
+# Bits of the sketch that travels with each set into its signatures, and how
+# many sets of one signature a task compares with all the others.
+SHORT_BITS = 2048
+COMPARED_AT_ONCE = 4096
+
+
 def _size_groups(n: int, t: float) -> list[tuple[int, int]]:
     """(group, most differing shingles) for each group that a set of n
     shingles takes part in: its band [2^i, 2^(i+1)), and the border between
@@ -66,11 +73,11 @@ def signatures(own: np.ndarray, t: float) -> np.ndarray:
     return np.concatenate(out)
 
 
-def parity(own: np.ndarray) -> np.ndarray:
+def parity(own: np.ndarray, most_bits: int = 1 << 40) -> np.ndarray:
     """Bits that count the shingles by their low bits, modulo two, with at
     least four bits a shingle: two sets differ in at least as many shingles
     as their sketches differ in bits."""
-    bits = 64 << max(0, (len(own) // 16)).bit_length()
+    bits = min(most_bits, 64 << (len(own) // 16).bit_length())
     odd = np.bincount((own & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
@@ -83,8 +90,8 @@ def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
 
 def _class_of(own: np.ndarray) -> int:
     """One 64-bit name for a set."""
-    both = mix(own).sum(dtype=np.uint64) * np.uint64(3) + mix(own ^ np.uint64(0x5DEECE66D)).sum(dtype=np.uint64)
-    return int(mix(both + np.uint64(len(own))).astype(np.int64))
+    both = mix(own) * np.uint64(3) + mix(own ^ np.uint64(0x5DEECE66D))
+    return int(mix(both.sum(keepdims=True) + np.uint64(len(own))).astype(np.int64)[0])
 
 
 def _profile(size: int):
@@ -94,7 +101,8 @@ def _profile(size: int):
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_class_of(s) if len(s) else None for s in sets], pa.int64()),
-                pa.array([parity(s) for s in sets], pa.list_(pa.int64()))], ["doc_id", "n_shingles", "set_id", "sketch"])
+                *(pa.array([parity(s, bits) for s in sets], pa.list_(pa.int64())) for bits in (1 << 40, SHORT_BITS))],
+                ["doc_id", "n_shingles", "set_id", "sketch", "short"])
     return run
 
 
@@ -134,6 +142,31 @@ def _may_join(a: str, b: str, t: float) -> Column:
             (x, y) -> bit_count(x ^ y)), 0, (s, x) -> s + x) <= {(1 - t) / (1 + t)} * ({a}.n + {b}.n) + 1e-6""")
 
 
+def _across(t: float):
+    """Pairs of sets in one signature and different components that their
+    sizes and short sketches allow; each part takes its share of the sets
+    and compares them with all."""
+    def run(batches):
+        for rows in runs(batches, ["signature", "part"]):
+            part, parts = rows.column("part")[0].as_py(), rows.column("parts")[0].as_py()
+            ids, component, n = (rows.column(c).to_numpy() for c in ("set_id", "component", "n"))
+            sketches = rows.column("short").combine_chunks()
+            length, flat = sketches.value_lengths().to_numpy(), sketches.flatten().to_numpy().view(np.uint64)
+            start, width = np.cumsum(length) - length, int(length.min())
+            bits = np.empty((len(n), width), np.uint64)
+            for k in np.unique(length):
+                own = np.flatnonzero(length == k)
+                bits[own] = np.bitwise_xor.reduce(flat[start[own][:, None] + np.arange(k)].reshape(len(own), -1, width), axis=1)
+            mine = np.arange(part, len(n), parts)
+            for at in range(0, len(mine), step := max(1, 2_000_000 // (len(n) * width))):
+                i = mine[at:at + step, None]
+                apart = np.bitwise_count(bits[i] ^ bits[None]).sum(axis=2, dtype=np.int64)
+                left, right = np.nonzero((component[i] < component) & (apart <= (1 - t) / (1 + t) * (n[i] + n) + 1e-6)
+                                         & (np.minimum(n[i], n) >= t * np.maximum(n[i], n) - 1e-6))
+                yield pa.RecordBatch.from_arrays([pa.array(ids[i[left, 0]]), pa.array(ids[right])], ["a", "b"])
+    return run
+
+
 def _fold(side: str) -> str:
     """The sketch at half its bits."""
     half = f"cast(size({side}.sketch) / 2 as int)"
@@ -159,36 +192,39 @@ def shingle_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     t = percent / 100
     texts = documents.select("doc_id", "text")
     profile = materialize(texts.mapInArrow(
-        _profile(size), "doc_id long, n_shingles long, set_id long, sketch array<long>"), "shingle-profile")
+        _profile(size), "doc_id long, n_shingles long, set_id long, sketch array<long>, short array<long>"), "shingle-profile")
     classes = materialize(
         profile.where("set_id is not null").groupBy("set_id")
-        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch")),
+        .agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n"), F.first("sketch").alias("sketch"),
+             F.first("short").alias("short")),
         "shingle-classes")
     signed = texts.mapInArrow(_sign(size, t), "signature long, set_id long")
+    order = Window.partitionBy("signature").orderBy("set_id")
     shared = materialize(
-        signed.withColumn("least", F.min("set_id").over(Window.partitionBy("signature").orderBy("set_id")))
-        .where("set_id != least").distinct(), "shingle-signatures")
+        signed.select("signature", "set_id", F.min("set_id").over(order).alias("least"), F.lag("set_id").over(order).alias("before"))
+        .where("set_id != least and set_id != before"), "shingle-signatures")
 
     def allowed(pairs: DataFrame) -> DataFrame:
         sides = {x: classes.select(F.col("set_id").alias(x), F.struct("n", "sketch").alias(f"of_{x}")) for x in "ab"}
         return materialize(pairs.join(sides["a"], "a").join(sides["b"], "b")
                            .where(_may_join("of_a", "of_b", t)).select("a", "b"), "shingle-pairs")
 
-    first = _verified(allowed(shared.select(F.col("least").alias("a"), F.col("set_id").alias("b")).distinct()),
-                      classes, documents, size, percent)
-    first = materialize(first, "shingle-links")
-    found = connected_components(first)
+    near = shared.select(F.col("set_id").alias("b"), F.explode(F.array("least", "before")).alias("a")).distinct()
+    first = materialize(_verified(allowed(near), classes, documents, size, percent), "shingle-links")
     members = (shared.select("signature", "set_id")
-               .union(shared.select("signature", "least").distinct())
-               .join(found.withColumnRenamed("node", "set_id"), "set_id", "left")
+               .join(connected_components(first).withColumnRenamed("node", "set_id"), "set_id", "left")
                .withColumn("component", F.coalesce("component", "set_id")))
-    open_ = (members.groupBy("signature").agg(F.min("component").alias("x"), F.max("component").alias("y"))
-             .where("x != y").select("signature"))
-    rest = materialize(members.join(open_, "signature").join(classes.drop("doc_id"), "set_id"), "shingle-open")
-    across = (rest.alias("l").join(rest.alias("r"), F.expr("l.signature = r.signature and l.component < r.component")
-                                   & _may_join("l", "r", t))
-              .select(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).distinct())
-    second = _verified(materialize(across, "shingle-pairs"), classes, documents, size, percent)
+    # Signatures with the same sets, all of them compared with the least one already, count once.
+    open_ = (members.groupBy("signature")
+             .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count(F.lit(1)).alias("sets"),
+                  F.expr("bit_xor(xxhash64(set_id))").alias("all_sets"))
+             .where("low != high").groupBy("sets", "all_sets").agg(F.min("signature").alias("signature"))
+             .withColumn("parts", F.ceil(F.col("sets") / COMPARED_AT_ONCE).cast("long")))
+    rest = (members.join(open_.select("signature", "parts"), "signature").join(classes.select("set_id", "n", "short"), "set_id")
+            .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .repartition("signature", "part").sortWithinPartitions("signature", "part", "set_id"))
+    across = materialize(rest.mapInArrow(_across(t), "a long, b long").distinct(), "shingle-pairs")
+    second = _verified(allowed(across), classes, documents, size, percent)
     names = classes.select("set_id", F.col("doc_id").alias("least_id"))
     links = (first.union(second).join(names.withColumnsRenamed({"set_id": "a", "least_id": "id_a"}), "a")
              .join(names.withColumnsRenamed({"set_id": "b", "least_id": "id_b"}), "b"))
