@@ -109,11 +109,16 @@ FEATURES = (
 )
 
 
+def _text_key() -> Column:
+    """Names a text; equal texts have equal spans."""
+    return F.struct(F.xxhash64("text").alias("hash"), F.coalesce(F.length("text"), F.lit(-1)).alias("length")).alias("text_key")
+
+
 def find_personal_data(documents: DataFrame, floor: float = 0.5) -> DataFrame:
-    """doc_id, ``base`` and ``more`` for every row: the spans of the fixed
-    kinds, and those that the classifier adds, each (kind, start, end)."""
+    """doc_id, ``text_key``, ``base`` and ``more`` for every row: the spans of
+    the fixed kinds, and those that the classifier adds, each (kind, start, end)."""
     found = materialize(
-        base_spans(documents.select("doc_id", "text")).withColumn("loose", _candidates()).select("doc_id", "base", F.expr(
+        base_spans(documents.select("doc_id", "text")).withColumn("loose", _candidates()).select("doc_id", _text_key(), "base", F.expr(
             f"transform(loose, c -> struct(c.kind, c.start, c.end, array({', '.join(VOTES)}) as votes, array({', '.join(FEATURES)}) as features))"
         ).alias("loose")), "pii-spans")
     each = found.select(F.explode("loose").alias("c")).select("c.votes", "c.features")
@@ -121,7 +126,7 @@ def find_personal_data(documents: DataFrame, floor: float = 0.5) -> DataFrame:
     span = "struct(c.kind, c.start, c.end)"
     base = F.expr(f"transform(base, c -> {span})").alias("base")
     if not truth:
-        return found.select("doc_id", base, F.expr(f"transform(loose, c -> {span})").alias("more"))
+        return found.select("doc_id", "text_key", base, F.expr(f"transform(loose, c -> {span})").alias("more"))
     labels = documents.sparkSession.createDataFrame([(list(v), p) for v, p in truth.items()], "votes array<int>, p double")
     seen = (each.join(F.broadcast(labels), "votes").select(F.explode("features").alias("feature"), "p")
             .groupBy("feature").agg(F.sum("p").alias("yes"), F.sum(1 - F.col("p")).alias("no")))
@@ -132,19 +137,19 @@ def find_personal_data(documents: DataFrame, floor: float = 0.5) -> DataFrame:
         F.expr("ln((sides.yes + 1) / (sides.no + 1))").alias("prior"))
     table = weights.agg(F.map_from_entries(F.collect_list(F.struct("feature", "weight"))).alias("weights"), F.first("prior").alias("prior"))
     score = "aggregate(c.features, prior, (s, f) -> s + coalesce(weights[f], 0D))"
-    return found.crossJoin(F.broadcast(table)).select("doc_id", base, F.expr(
+    return found.crossJoin(F.broadcast(table)).select("doc_id", "text_key", base, F.expr(
         f"transform(filter(loose, c -> 1 / (1 + exp(-{score})) >= {floor}), c -> {span})").alias("more"))
 
 
 def redact(documents: DataFrame) -> DataFrame:
     """The documents with every span replaced by its kind in brackets; other
-    columns stay. ``documents`` must have a unique doc_id."""
+    columns stay."""
     spans = find_personal_data(documents).select(
-        "doc_id", F.array_sort(F.transform(F.concat("base", "more"), lambda s: F.struct(s["start"], s["end"], s["kind"]))).alias("__spans"))
-    spans = spans.where("size(__spans) > 0").dropDuplicates(["doc_id"])
+        "text_key", F.array_sort(F.transform(F.concat("base", "more"), lambda s: F.struct(s["start"], s["end"], s["kind"]))).alias("__spans"))
+    spans = spans.where("size(__spans) > 0").dropDuplicates(["text_key"])
     # Overlapping spans become one, named after the first.
     text = F.expr("""aggregate(__spans, struct(0 as at, '' as out), (s, x) -> if(x.end <= s.at, s, struct(x.end as at,
         if(x.start < s.at, s.out, concat(s.out, substring(text, s.at + 1, x.start - s.at), '[', upper(x.kind), ']')) as out)),
         s -> concat(s.out, substring(text, s.at + 1)))""")
-    return (documents.join(spans, "doc_id", "left")
+    return (documents.withColumn("text_key", _text_key()).join(spans, "text_key", "left")
             .withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(text)).select(documents.columns))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.llm import decontaminate, hilbert, shingle_join, subwords, warc
+from subledger.llm import (decontaminate, hilbert, licenses, near_vectors, passages, pii, quality, shingle_join, subwords,
+                           warc)
 
 SHARDS = 24
 
@@ -51,3 +52,33 @@ def document_pieces(spark: SparkSession, tables_dir: str, model_path: str | None
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Places where documents hold benchmark items, some words replaced."""
     return decontaminate.benchmark_overlaps(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in every document: counts of the fixed kinds, a digest
+    of their spans, and all spans as kind:start:end."""
+    found = pii.find_personal_data(_table(spark, tables_dir, "documents"))
+    listed = lambda column: F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    counts = [F.expr(f"cast(size(filter(base, s -> s.kind = '{k}')) as long)").alias(f"n_{k}") for k in pii.PATTERNS]
+    return found.select("doc_id", *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
+                        listed(F.concat("base", "more")).alias("spans"))
+
+
+def near_vectors_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of embeddings of one label with a cosine of at least 0.93."""
+    return near_vectors.vector_components(_table(spark, tables_dir, "embeddings"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Passages of at least 50 words that a document shares with an earlier one."""
+    return passages.shared_passages(_table(spark, tables_dir, "documents"))
+
+
+def readable_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that the quality classifier keeps, with their scores."""
+    return quality.good_documents(_table(spark, tables_dir, "documents")).select("doc_id", "quality")
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licence notices in all documents, with how much of each is there."""
+    return licenses.license_notices(_table(spark, tables_dir, "documents"))

@@ -232,3 +232,18 @@ def shingle_components(documents: DataFrame, size: int = 5, percent: int = 80) -
     return (profile.select("doc_id", "n_shingles", "set_id").join(names, "set_id", "left")
             .join(reached, "least_id", "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "least_id", "doc_id").alias("component_id")))
+
+
+def one_of_each_group(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
+    """The documents without those that a group of near copies holds besides
+    its smallest doc_id. Rows that repeat both doc_id and text stay once; a
+    null doc_id stays."""
+    found = shingle_components(documents, size, percent)
+    copies = found.where("doc_id != component_id").select("doc_id").distinct()
+    again = found.where("doc_id is not null").groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    again = materialize(again, "shingle-repeated")
+    kept = documents.join(copies, "doc_id", "left_anti")
+    if again.isEmpty():
+        return kept.select(documents.columns)
+    return (kept.join(again, "doc_id", "left_anti")
+            .unionByName(kept.join(again, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])).select(documents.columns))

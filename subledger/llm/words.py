@@ -73,12 +73,17 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets - offsets[0]
 
 
-def words(texts: pa.Array) -> Words:
+LETTERS_ONLY = np.ones(256, bool)  # everything but letters and digits parts words
+LETTERS_ONLY[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
+
+
+def words(texts: pa.Array, between: np.ndarray = _SPACE) -> Words:
+    """Words of every row; ``between`` marks the bytes that part words."""
     data, offsets = buffers(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
         return Words(np.zeros(0, np.uint64), none, none, np.zeros(len(offsets), np.int64), data, offsets)
-    inside = ~_SPACE[data]
+    inside = ~between[data]
     opens = inside.copy()
     opens[1:] &= ~inside[:-1]
     rows = offsets[:-1][offsets[:-1] < len(data)]
