@@ -47,7 +47,7 @@ def statement_order_lines(customers: DataFrame, device_orders: DataFrame, device
                           from_date: dt.date, to_date: dt.date) -> DataFrame:
     """Distinct orders of the customers dated within the period, ends included."""
     dated = device_orders.where(F.col("order_date").between(F.lit(from_date), F.lit(to_date)))
-    return (priced_orders(dated, devices).join(customers.select("customer_id"), "customer_id", "left_semi")
+    return (priced_orders(dated, devices, "order_desc").join(customers.select("customer_id"), "customer_id", "left_semi")
             .select("customer_id", *_period(from_date, to_date), "order_id", "asset_id",
                     "order_desc", "order_date", "quantity", "amount"))
 
@@ -97,8 +97,9 @@ def first_bills(subscriptions: DataFrame, next_transaction_id: int) -> DataFrame
         "transaction_id", "customer_id", "month", "year")
 
 
-def billing_run(subscriptions: DataFrame, tariffs: DataFrame, next_transaction_id: int) -> DataFrame:
-    """First bills priced from the customer's active plan."""
-    issued = first_bills(subscriptions, next_transaction_id)
+def billing_run(unbilled: DataFrame, subscriptions: DataFrame, tariffs: DataFrame, next_transaction_id: int) -> DataFrame:
+    """First bills of the ``unbilled`` subscriptions, priced from the
+    customer's active plan among all ``subscriptions``."""
+    issued = first_bills(unbilled, next_transaction_id)
     return priced_bills(issued, subscriptions, tariffs).select(
         "transaction_id", "customer_id", "month", "year", "total_amount", "yearly_estimate")

@@ -1,44 +1,31 @@
 """Column encryption with authenticated AES (GCM, a fresh IV per value).
 
-The key is passed as bytes and enters plans only as a binary literal;
-``protect_keys`` sets the session's plan redaction so that such literals
-print as ``*********(redacted)`` in explain output and logged plans. The
-key is never written anywhere by these operators. Encrypting adds a column
-and keeps the plaintext one: it hides nothing until the caller drops it.
+The key travels as the only value of a one-row broadcast table, so neither
+plans nor event logs hold it. Encrypting adds a column and keeps the
+plaintext one: it hides nothing until the caller drops it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Binary literals of 16 bytes or more (AES keys) in plan text.
-KEY_LITERAL_PATTERN = "(?i)(0x|X')[0-9A-F]{32,}"
+_KEY = "__key"
 
 
-def protect_keys(spark: SparkSession) -> None:
-    current = spark.conf.get("spark.sql.redaction.string.regex", None)
-    if not current:
-        spark.conf.set("spark.sql.redaction.string.regex", KEY_LITERAL_PATTERN)
-    elif KEY_LITERAL_PATTERN not in current:
-        spark.conf.set("spark.sql.redaction.string.regex", f"{current}|{KEY_LITERAL_PATTERN}")
-
-
-def _key(key: bytes | str):
+def _with_key(df: DataFrame, key: bytes | str) -> DataFrame:
     raw = key.encode("utf-8") if isinstance(key, str) else bytes(key)
     if len(raw) not in (16, 24, 32):
         raise ValueError("AES keys are 16, 24 or 32 bytes long")
-    return F.lit(bytearray(raw))
+    return df.crossJoin(F.broadcast(df.sparkSession.createDataFrame([(bytearray(raw),)], f"{_KEY} binary")))
 
 
 def encrypt_column(df: DataFrame, column: str, into: str, key: bytes | str) -> DataFrame:
     """Add ``into`` = AES-GCM ciphertext of the column's UTF-8 bytes (IV and
     tag included: plaintext length + 28 bytes); NULL stays NULL."""
-    protect_keys(df.sparkSession)
-    return df.withColumn(into, F.aes_encrypt(F.col(column), _key(key), F.lit("GCM")))
+    return _with_key(df, key).withColumn(into, F.aes_encrypt(F.col(column), F.col(_KEY), F.lit("GCM"))).drop(_KEY)
 
 
 def decrypt_column(df: DataFrame, column: str, into: str, key: bytes | str) -> DataFrame:
     """Add ``into`` = the whole decrypted text; NULL for a wrong key."""
-    protect_keys(df.sparkSession)
-    return df.withColumn(into, F.try_aes_decrypt(F.col(column), _key(key), F.lit("GCM")).cast("string"))
+    return _with_key(df, key).withColumn(into, F.try_aes_decrypt(F.col(column), F.col(_KEY), F.lit("GCM")).cast("string")).drop(_KEY)

@@ -126,7 +126,7 @@ def late_change_summary(change_feed: DataFrame, late_after_seconds: int = 86400)
     # zone (or daylight-saving shift) enters the lag.
     micros = ntz_micros("received_at") - ntz_micros("changed_at")
     lag = F.floor(micros / 1_000_000).cast("bigint")
-    return (distinct_changes(change_feed)
+    return (distinct_changes(change_feed.select("change_id", "entity", "action", "changed_at", "received_at"))
             .select("entity", normalized_action().alias("action"), lag.alias("lag"))
             .groupBy("entity", "action")
             .agg(F.count(F.lit(1)).alias("changes"),

@@ -31,23 +31,24 @@ def plan_charges(tariffs: DataFrame) -> DataFrame:
                           monthly_charge("price", "cycle").alias("monthly_charges"))
 
 
-def distinct_orders(device_orders: DataFrame) -> DataFrame:
-    """One row per order_id. Redelivered copies are identical rows, so a
-    whole-row distinct removes them: a hash aggregate whose map-side step
-    drops local copies before the shuffle (keeping the first value of every
-    text column per order_id would need a sort-based aggregate instead)."""
-    return device_orders.distinct()
+def distinct_orders(device_orders: DataFrame, *columns: str) -> DataFrame:
+    """order_id and the named columns, one row per order_id. Redelivered
+    copies are identical rows, so a distinct over the columns that the job
+    needs removes them: a hash aggregate whose map-side step drops local
+    copies before the shuffle, and no other column is read."""
+    return device_orders.select("order_id", *columns).distinct()
 
 
-def priced_orders(device_orders: DataFrame, devices: DataFrame) -> DataFrame:
+def priced_orders(device_orders: DataFrame, devices: DataFrame, *more: str) -> DataFrame:
     """Distinct orders with the device's provider and the order amount.
 
-    Adds device_sp_id, device_known and amount to the order columns.
+    Columns of the order besides its ids, date and quantity are named in
+    ``more``. Adds device_sp_id, device_known and amount to the order columns.
     """
     dev = devices.select("asset_id", F.col("price").alias("device_price"),
                          F.col("sp_id").alias("device_sp_id"), F.lit(True).alias("device_known"))
     known = F.coalesce(F.col("device_known"), F.lit(False))
-    return (distinct_orders(device_orders).join(dev, "asset_id", "left")
+    return (distinct_orders(device_orders, "customer_id", "asset_id", "order_date", "quantity", *more).join(dev, "asset_id", "left")
             .withColumn("device_known", known)
             .withColumn("amount", order_amount("quantity", "device_price", "device_known"))
             .drop("device_price"))

@@ -42,5 +42,5 @@ def long_emails(subscribers: DataFrame, longer_than: int = 30) -> DataFrame:
 def unsubscribed_registrations(signups: DataFrame, subscriptions: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Registrations of customers holding no subscription to a known plan."""
     holders = (subscriptions.select("customer_id", "plan_id")
-               .join(tariffs.select("plan_id"), "plan_id", "left_semi").select("customer_id"))
+               .join(tariffs.select("plan_id"), "plan_id", "left_semi").select("customer_id").distinct())
     return signups.join(holders, "customer_id", "left_anti").select("reg_id", "customer_id", "sp_id")

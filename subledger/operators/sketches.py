@@ -34,7 +34,7 @@ def top_device_buyers(device_orders: DataFrame, share: float = 0.01) -> DataFram
     partial count per customer), so they are within any error bound; the
     grand total is one scalar from the same small per-customer table.
     """
-    counts = (distinct_orders(device_orders).groupBy("customer_id")
+    counts = (distinct_orders(device_orders, "customer_id").groupBy("customer_id")
               .agg(F.count(F.lit(1)).alias("orders_est")))
     total = counts.agg(F.sum("orders_est")).first()[0] or 0
     return counts.where(F.col("orders_est") >= F.lit(share * total))

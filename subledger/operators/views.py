@@ -31,7 +31,7 @@ def customer_plans(subscriptions: DataFrame, subscribers: DataFrame, tariffs: Da
 def customer_assets(device_orders: DataFrame, subscribers: DataFrame, devices: DataFrame) -> DataFrame:
     """Every distinct order of a known customer for a known device."""
     people = subscribers.select("customer_id", "customer_fname", "customer_lname")
-    return (distinct_orders(device_orders).select("order_id", "customer_id", "asset_id")
+    return (distinct_orders(device_orders, "customer_id", "asset_id")
             .join(devices.select("asset_id", "asset_name"), "asset_id")
             .join(people, "customer_id")
             .select("order_id", "customer_id", "customer_fname", "customer_lname", "asset_name"))

@@ -17,19 +17,26 @@ STATEMENT_TO = dt.date(2019, 9, 15)
 
 
 def issue_first_bills(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
-    """Issue the first bill of every subscription and append it to the
-    bills. The issued bills are one committed version of ``store_dir``; the
-    bills table is the stored bills plus every issued version. A rerun
-    finds the committed issue and returns it instead of appending again."""
+    """Issue the first bill of every subscription that has none yet.
+
+    Each run is one committed version of ``store_dir``: the bills it issued
+    and the subscriptions they are for. Later runs bill only subscriptions
+    that no committed run has billed and go on from the highest transaction
+    id, so a run without new subscriptions appends nothing. Returns all
+    bills issued so far."""
     t = Tables(spark, tables_dir)
     store = SnapshotStore(spark, store_dir)
-    head = store.latest()
-    if head is not None and head[1].get("issued_from") is not None:
-        return store.read("issued", head[0])
-    start = (t.bills.agg(F.max("transaction_id")).first()[0] or 499999) + 1
-    issued = billing.billing_run(t.subscriptions, t.tariffs, start)
-    version = store.commit({"issued": issued}, meta={"issued_from": int(start)})
-    return store.read("issued", version)
+    open_ = t.subscriptions.where(F.col("customer_id").isNotNull() & F.col("start_date").isNotNull())
+    highest = [t.bills.agg(F.max("transaction_id")).first()[0] or 499999]
+    if store.latest() is not None:
+        open_ = open_.join(store.read_all("billed"), "cust_plan_id", "left_anti")
+        if open_.isEmpty():
+            return store.read_all("issued")
+        highest.append(store.read_all("issued").agg(F.max("transaction_id")).first()[0] or 0)
+    start = max(highest) + 1
+    issued = billing.billing_run(open_, t.subscriptions, t.tariffs, start)
+    store.commit({"issued": issued, "billed": open_.select("cust_plan_id").distinct()}, meta={"issued_from": int(start)})
+    return store.read_all("issued")
 
 
 def bills_with_issued(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:

@@ -127,15 +127,15 @@ def subscription_change_ingest(spark: SparkSession, tables_dir: str, store_dir:
 
 
 def subscriber_audit_trail(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Audit rows of the subscriber changes applied by one ingestion."""
+    """Audit rows of all subscriber changes applied so far."""
     store = ingest_subscribers(spark, tables_dir, store_dir or new_run_dir(spark, "subscriber_ingest"))
-    return store.read("customer_audit")
+    return store.read_all("customer_audit")
 
 
 def subscription_audit_trail(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
-    """Audit rows of the subscription changes applied by one ingestion."""
+    """Audit rows of all subscription changes applied so far."""
     store = ingest_subscriptions(spark, tables_dir, store_dir or new_run_dir(spark, "subscription_ingest"))
-    return store.read("customer_plan_audit")
+    return store.read_all("customer_plan_audit")
 
 
 # Tables that refer to a subscriber; nothing cascades on delete.

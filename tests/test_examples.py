@@ -50,7 +50,7 @@ def test_first_bill_after_december_start_and_its_price(spark):
     subs = spark.createDataFrame([(1, 100, 7, D(2016, 12, 27), D(2017, 6, 27))],
                                  "cust_plan_id long, customer_id long, plan_id long, start_date date, end_date date")
     plans = tariffs(spark, [(7, 1, "98.73", "Yearly", False, True, False)])
-    bill = billing.billing_run(subs, plans, 500000).collect()[0]
+    bill = billing.billing_run(subs, subs, plans, 500000).collect()[0]
     assert (bill.transaction_id, bill.month, bill.year) == (500000, 1, 2017)
     assert (bill.total_amount, bill.yearly_estimate) == (Decimal("8.228"), Decimal("98.736"))
 

@@ -19,6 +19,25 @@ def test_billing_run_appends_once(spark, data_root):
     assert sorted(ids) == list(range(top + 1, top + 1 + len(ids)))
 
 
+def test_later_runs_bill_only_new_subscriptions(spark, data_root):
+    source, folder = f"{data_root}/sf0.001", tempfile.mkdtemp(prefix="tables-")
+    t, store = Tables(spark, source), tempfile.mkdtemp(prefix="bills-")
+    for name in ("bills", "tariffs"):
+        getattr(t, name).write.parquet(f"{folder}/{name}.parquet")
+    t.subscriptions.where("cust_plan_id % 2 = 0").write.parquet(f"{folder}/subscriptions.parquet")
+    first = billing.issue_first_bills(spark, folder, store).count()
+    t.subscriptions.where("cust_plan_id % 2 = 1").write.mode("append").parquet(f"{folder}/subscriptions.parquet")
+    ids = [r.transaction_id for r in billing.issue_first_bills(spark, folder, store).collect()]
+    eligible = t.subscriptions.where("customer_id is not null and start_date is not null").count()
+    assert 0 < first < len(ids) == len(set(ids)) == eligible == billing.issue_first_bills(spark, folder, store).count()
+
+
+def test_audit_trail_survives_a_rerun(spark, data_root):
+    store = tempfile.mkdtemp(prefix="audit-")
+    rows = [changes.subscriber_audit_trail(spark, f"{data_root}/sf0.001", store).count() for _ in range(2)]
+    assert rows[0] == rows[1] > 0
+
+
 def test_ingest_resumes_without_reapplying(spark, data_root):
     path = f"{data_root}/sf0.01"
     store_dir = tempfile.mkdtemp(prefix="ingest-")

@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
 from subledger.operators.table_changes import (add_column, audit_statement, check_types, delete_matching,
@@ -85,3 +86,12 @@ def test_update_from_keeps_row_count_and_latest_source(spark):
     out = update_from(details, patches, "mplan_id", ["calling", "sms"], order_by="seq")
     assert out.columns == details.columns
     assert sorted(tuple(r) for r in out.collect()) == [(1, "Unlimited", "Roaming"), (2, "x", None), (3, "y", "b")]
+
+
+def test_flags_stay_and_a_bad_value_refuses_the_batch(spark):
+    rows = spark.createDataFrame([(7, True), (8, False)], "plan_id long, has_tv boolean")
+    snap, _ = typed_append(spark.createDataFrame([], TARIFFS.struct), rows, TARIFFS)
+    assert {r.plan_id: r.has_tv for r in snap.collect()} == {7: True, 8: False}
+    bad = spark.createDataFrame([("4", "12345"), ("5", "N/A")], "customer_id string, zipcode string")
+    with pytest.raises(Exception, match="zipcode can't hold 'N/A'"):
+        typed_append(people(spark), bad, SUBSCRIBERS)[0].collect()
