@@ -39,6 +39,7 @@ from subledger.sources.interim import materialize
 # many sets of one signature a task compares with all the others.
 SHORT_BITS = 2048
 COMPARED_AT_ONCE = 4096
+HELD_PAIRS = 1_000_000
 
 
 def _size_groups(n: int, t: float) -> list[tuple[int, int]]:
@@ -163,10 +164,21 @@ def _across(t: float):
                 apart = np.bitwise_count(bits[i] ^ bits[None]).sum(axis=2, dtype=np.int64)
                 left, right = np.nonzero((component[i] < component) & (apart <= (1 - t) / (1 + t) * (n[i] + n) + 1e-6)
                                          & (np.minimum(n[i], n) >= t * np.maximum(n[i], n) - 1e-6))
-                yield pa.RecordBatch.from_arrays([pa.array(ids[i[left, 0]]), pa.array(ids[right])], ["a", "b"])
+                held = np.concatenate([held, np.stack([ids[i[left, 0]], ids[right]], axis=1)])
+                if len(held) > HELD_PAIRS:
+                    held = _distinct(held)
+                    if len(held) > HELD_PAIRS // 2:
+                        yield pa.RecordBatch.from_arrays([pa.array(held[:, 0]), pa.array(held[:, 1])], ["a", "b"])
+                        held = held[:0]
+        held = _distinct(held)
+        yield pa.RecordBatch.from_arrays([pa.array(held[:, 0]), pa.array(held[:, 1])], ["a", "b"])
     return run
 
 
+def _distinct(pairs: np.ndarray) -> np.ndarray:
+    return np.unique(np.ascontiguousarray(pairs).view("i8,i8")).view(np.int64).reshape(-1, 2)
+
+
 def _fold(side: str) -> str:
     """The sketch at half its bits."""
     half = f"cast(size({side}.sketch) / 2 as int)"
