@@ -146,8 +146,10 @@ def _may_join(a: str, b: str, t: float) -> Column:
 def _across(t: float):
     """Pairs of sets in one signature and different components that their
     sizes and short sketches allow; each part takes its share of the sets
-    and compares them with all."""
+    and compares them with all. Two sets often share many signatures, so a
+    task holds pairs back to tell each once."""
     def run(batches):
+        held = np.zeros((0, 2), np.int64)
         for rows in runs(batches, ["signature", "part"]):
             part, parts = rows.column("part")[0].as_py(), rows.column("parts")[0].as_py()
             ids, component, n = (rows.column(c).to_numpy() for c in ("set_id", "component", "n"))
