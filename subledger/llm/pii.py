@@ -11,8 +11,8 @@ and surroundings, which decides. Pattern counts and classifier weights are
 tables of fixed size; the documents are read once and never shuffled.
 
 Positions count code points from 0, ends are exclusive. Patterns use
-possessive repeats and start only where a run of their characters starts, so
-a text of any length takes one pass.
+possessive repeats and start only where a run of their characters starts, to
+keep the search of long texts short.
 
 Defined results: a null text has no spans; equal texts have equal spans.
 """
