@@ -35,9 +35,10 @@ from subledger.operators.components import connected_components
 from subledger.sources.interim import materialize
 
 
-# Bits of the sketch that travels with each set into its signatures, and how
-# many sets of one signature a task compares with all the others.
-SHORT_BITS = 2048
+# Least and most bits of the sketch that travels with each set into its
+# signatures, and how many sets of one signature a task compares with all the
+# others.
+SHORT_BITS = 2048, 16384
 COMPARED_AT_ONCE = 4096
 HELD_PAIRS = 1_000_000
 
@@ -83,6 +84,13 @@ def parity(own: np.ndarray, most_bits: int = 1 << 40) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8), bitorder="little").view(np.int64)
 
 
+def _short_bits(n: int) -> int:
+    """About a bit a shingle: unrelated sets then differ in half the bits,
+    twice as many as joinable ones may. With far fewer, all long sets that
+    share a signature would pass."""
+    return min(max(SHORT_BITS[0], 1 << n.bit_length()), SHORT_BITS[1])
+
+
 def _sets(batch: pa.RecordBatch, size: int) -> Iterator[tuple[int, np.ndarray]]:
     found, first = shingles(words(batch.column("text")), size)
     for r in range(batch.num_rows):
@@ -102,7 +110,8 @@ def _profile(size: int):
             yield pa.RecordBatch.from_arrays([
                 batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()),
                 pa.array([_class_of(s) if len(s) else None for s in sets], pa.int64()),
-                *(pa.array([parity(s, bits) for s in sets], pa.list_(pa.int64())) for bits in (1 << 40, SHORT_BITS))],
+                pa.array([parity(s) for s in sets], pa.list_(pa.int64())),
+                pa.array([parity(s, _short_bits(len(s))) for s in sets], pa.list_(pa.int64()))],
                 ["doc_id", "n_shingles", "set_id", "sketch", "short"])
     return run
 
