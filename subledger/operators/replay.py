@@ -54,60 +54,70 @@ def _chunk_of(changed_at, unit: str):
     return day if unit == "day" else F.trunc(day, unit)
 
 
-def replay(base: DataFrame, changes: DataFrame, key: str, image: list[str],
-           chunk: str = "day") -> tuple[DataFrame, DataFrame]:
-    """Apply valid ``changes`` to ``base``.
+def outcomes(base: DataFrame, changes: DataFrame, key: str, image: list[str], chunk: str = "day") -> DataFrame:
+    """Judge valid ``changes`` against ``base``.
 
     ``base`` holds ``key`` and the ``image`` columns; ``changes`` holds
     change_id, changed_at, action (I, U or D), ``key`` and the typed new
-    ``image`` columns. Returns (snapshot, applied): the table after all
-    changes, and one row per applied change with change_id, changed_at,
-    action, ``key`` and the audit image. ``chunk`` is the time unit that
-    splits a key's changes across tasks.
+    ``image`` columns. Returns one row per change with a key: whether it
+    ``applied``, its new ``image``, the ``prior`` one, and whether the key is
+    ``present`` after it. ``chunk`` is the time unit that splits a key's
+    changes across tasks.
     """
     img = F.struct(*[F.col(c) for c in image])
-    spark = changes.sparkSession
-    shared_root(spark)
+    shared_root(changes.sparkSession)
     prepared = (changes.where(F.col(key).isNotNull())
-                .select(key, "change_id", "changed_at", "action", img.alias("__img"))
+                .select(key, "change_id", "changed_at", "action", img.alias("image"))
                 .withColumn("__chunk", _chunk_of(F.col("changed_at"), chunk))
                 .withColumn("__pres_op", F.when(F.col("action") == "I", True).when(F.col("action") == "D", False))
                 .checkpoint())
-    # Only base rows of changed keys matter. The changed keys are counted
-    # and, when they fit the broadcast threshold, broadcast into a semi-join
-    # and the final anti-join, so the base table is scanned but never
-    # shuffled; beyond it both joins shuffle as usual.
-    changed_keys = prepared.select(key).distinct()
-    small_keys = broadcast_if_small(changed_keys, changed_keys.count(), 16)
-    base_rows = (base.join(small_keys, key, "left_semi")
+    # Only base rows of changed keys matter, so the base table is scanned but
+    # not shuffled where those keys are few.
+    base_rows = (base.join(_changed_keys(prepared, key), key, "left_semi")
                  .select(key, img.alias("__base"), F.lit(True).alias("__in_base")))
-    ch = prepared.join(base_rows, key, "left")
-
-    ch = _carry_in(ch, key, "__pres_op", "__pres_prev")
+    ch = _carry_in(prepared.join(base_rows, key, "left"), key, "__pres_op", "__pres_prev")
     present_before = F.coalesce("__pres_prev", "__in_base", F.lit(False))
     applied = (((F.col("action") == "I") & ~present_before)
                | (F.col("action").isin("U", "D") & present_before))
-    ch = (ch.withColumn("__present_before", present_before)
-          .withColumn("__applied", applied)
-          .withColumn("__img_op", F.when(F.col("__applied") & F.col("action").isin("I", "U"), F.col("__img"))))
+    ch = (ch.withColumn("applied", applied)
+          .withColumn("present", F.coalesce("__pres_op", present_before))
+          .withColumn("__img_op", F.when(F.col("applied") & F.col("action").isin("I", "U"), F.col("image"))))
     ch = _carry_in(ch, key, "__img_op", "__img_prev")
-    prior = F.coalesce("__img_prev", "__base")
-    # Both results read the annotated changes; checkpointing them to the
+    # Several results read the judged changes; checkpointing them to the
     # shared folder computes the scans once and cuts the lineage.
-    ch = ch.withColumn("__prior", prior).drop("__img_prev", "__pres_prev", "__in_base").checkpoint()
-
-    audit_image = F.when(F.col("action") == "I", F.col("__img")).otherwise(F.col("__prior"))
-    applied_rows = (ch.where("__applied")
-                    .select("change_id", "changed_at", "action", key, audit_image.alias("__audit"))
-                    .select("change_id", "changed_at", "action", key,
-                            *[F.col(f"__audit.{c}").alias(c) for c in image]))
-
-    present_after = F.coalesce("__pres_op", "__present_before")
-    image_after = F.coalesce("__img_op", "__prior")
-    final = (ch.groupBy(key)
-             .agg(F.max(F.struct(*[F.col(c) for c in _ORDER], present_after.alias("present"),
-                                 image_after.alias("img"))).alias("__last")))
-    untouched = base.join(small_keys, key, "left_anti").select(key, *image)
-    touched = (final.where("__last.present")
-               .select(key, *[F.col(f"__last.img.{c}").alias(c) for c in image]))
-    return untouched.unionByName(touched), applied_rows
+    return ch.select(key, "change_id", "changed_at", "action", "applied", "present", "image",
+                     F.coalesce("__img_prev", "__base").alias("prior")).checkpoint()
+
+
+def _changed_keys(changes: DataFrame, key: str) -> DataFrame:
+    """The keys, counted and marked for broadcast where they fit."""
+    keys = changes.select(key).distinct()
+    return broadcast_if_small(keys, keys.count(), 16)
+
+
+def last_states(judged: DataFrame, key: str) -> DataFrame:
+    """``key``, ``present`` and ``image`` after the last change of each key."""
+    after = F.when(F.col("applied") & F.col("action").isin("I", "U"), F.col("image")).otherwise(F.col("prior"))
+    last = F.max(F.struct(*_ORDER, "present", after.alias("image")))
+    return judged.groupBy(key).agg(last.alias("__last")).select(key, "__last.present", "__last.image")
+
+
+def applied_changes(judged: DataFrame, key: str) -> DataFrame:
+    """The changes that applied, with their audit image."""
+    audited = F.when(F.col("action") == "I", F.col("image")).otherwise(F.col("prior"))
+    return (judged.where("applied").select("change_id", "changed_at", "action", key, audited.alias("__audit"))
+            .select("change_id", "changed_at", "action", key, "__audit.*"))
+
+
+def replay(base: DataFrame, changes: DataFrame, key: str, image: list[str],
+           chunk: str = "day") -> tuple[DataFrame, DataFrame]:
+    """Apply valid ``changes`` to ``base`` (both as in ``outcomes``).
+
+    Returns (snapshot, applied): the table after all changes, and one row
+    per applied change with change_id, changed_at, action, ``key`` and the
+    audit image.
+    """
+    judged = outcomes(base, changes, key, image, chunk)
+    untouched = base.join(_changed_keys(judged, key), key, "left_anti").select(key, *image)
+    touched = last_states(judged, key).where("present").select(key, "image.*")
+    return untouched.unionByName(touched), applied_changes(judged, key)

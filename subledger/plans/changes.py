@@ -1,11 +1,8 @@
 """Change-feed jobs: typed parsing, type violations, point-in-time state,
 batch ingestion with audit trails, and delete checks.
 
-Ingestion writes one version per run into a snapshot store: the new table
-snapshot, the audit rows of the changes it applied, the quarantined
-changes with their reasons, and the ids of every change consumed so far.
-A rerun after a stop reads the last committed version and skips the
-changes it already consumed, so no change is applied or audited twice.
+Ingestion goes through the same change tables as the stream, so a later run
+on the same store consumes only new changes and gives late ones their place.
 """
 
 from __future__ import annotations
@@ -18,12 +15,12 @@ from pyspark.sql import functions as F
 from subledger.functions.clock import wall_clock
 
 from subledger.operators import feed
-from subledger.operators.audit import audit_rows
 from subledger.operators.integrity import check_delete
-from subledger.operators.joins import broadcast_if_small, unseen
+from subledger.operators.joins import broadcast_if_small
 from subledger.operators.replay import replay
-from subledger.schema import SUBSCRIBERS, SUBSCRIPTIONS
+from subledger.schema import SUBSCRIBERS
 from subledger.session import new_run_dir
+from subledger.sources.change_table import ChangeTable
 from subledger.sources.store import SnapshotStore
 from subledger.sources.tables import Tables
 
@@ -71,71 +68,38 @@ def subscriber_state_as_of(spark: SparkSession, tables_dir: str,
     return snapshot.select(*SUBSCRIBERS.names)
 
 
-def _ingest(spark: SparkSession, store: SnapshotStore, base: DataFrame, parsed: DataFrame, table: str,
-            key: str, image: list[str], audit_table: str, audit_id: str) -> int:
-    head = store.latest()
-    first_id = 1
-    consumed = None
-    if head is not None:
-        version, meta = head
-        base = store.read(table, version)
-        consumed = store.read("consumed", version)
-        parsed = unseen(parsed, consumed, "change_id")
-        first_id = int(meta.get("audit_high_water", 0)) + 1
-    valid = parsed.where("valid")
-    quarantine = parsed.where(~F.col("valid")).select(
-        "change_id", "action", key, "changed_at", "received_at", F.col("problems").alias("reasons"))
-    snapshot, applied = replay(base, valid, key, image)
-    audit = audit_rows(applied, audit_id, key, image, first_id)
-    ids = parsed.select("change_id")
-    consumed = ids if consumed is None else consumed.unionByName(ids)
-
-    def high_water(read) -> dict:
-        high = read(audit_table).agg(F.max(audit_id)).first()[0]
-        return {"audit_high_water": int(high) if high is not None else first_id - 1}
-
-    return store.commit({table: snapshot, audit_table: audit, "quarantine": quarantine,
-                         "consumed": consumed}, meta=high_water)
-
-
-def ingest_subscribers(spark: SparkSession, tables_dir: str, store_dir: str) -> SnapshotStore:
+def ingest_subscribers(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> ChangeTable:
     t = Tables(spark, tables_dir)
-    store = SnapshotStore(spark, store_dir)
-    _ingest(spark, store, t.subscribers, feed.subscriber_changes(t.change_feed), "subscribers",
-            "customer_id", SUBSCRIBER_IMAGE, "customer_audit", "customer_audit_id")
-    return store
+    table = ChangeTable(spark, store_dir or new_run_dir(spark, "subscriber_ingest"), "subscriber", t.subscribers)
+    table.apply(t.change_feed)
+    return table
 
 
-def ingest_subscriptions(spark: SparkSession, tables_dir: str, store_dir: str) -> SnapshotStore:
+def ingest_subscriptions(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> ChangeTable:
     t = Tables(spark, tables_dir)
-    store = SnapshotStore(spark, store_dir)
-    _ingest(spark, store, t.subscriptions, feed.subscription_changes(t.change_feed), "subscriptions",
-            "cust_plan_id", SUBSCRIPTION_IMAGE, "customer_plan_audit", "customer_plan_audit_id")
-    return store
+    table = ChangeTable(spark, store_dir or new_run_dir(spark, "subscription_ingest"), "subscription", t.subscriptions)
+    table.apply(t.change_feed)
+    return table
 
 
 def subscriber_change_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the subscriber change feed and return the new snapshot."""
-    store = ingest_subscribers(spark, tables_dir, store_dir or new_run_dir(spark, "subscriber_ingest"))
-    return store.read("subscribers").select(*SUBSCRIBERS.names)
+    return ingest_subscribers(spark, tables_dir, store_dir).current()
 
 
 def subscription_change_ingest(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Apply the subscription change feed and return the new snapshot."""
-    store = ingest_subscriptions(spark, tables_dir, store_dir or new_run_dir(spark, "subscription_ingest"))
-    return store.read("subscriptions").select(*SUBSCRIPTIONS.names)
+    return ingest_subscriptions(spark, tables_dir, store_dir).current()
 
 
 def subscriber_audit_trail(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Audit rows of all subscriber changes applied so far."""
-    store = ingest_subscribers(spark, tables_dir, store_dir or new_run_dir(spark, "subscriber_ingest"))
-    return store.read_all("customer_audit")
+    return ingest_subscribers(spark, tables_dir, store_dir).audit().drop("change_id")
 
 
 def subscription_audit_trail(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Audit rows of all subscription changes applied so far."""
-    store = ingest_subscriptions(spark, tables_dir, store_dir or new_run_dir(spark, "subscription_ingest"))
-    return store.read_all("customer_plan_audit")
+    return ingest_subscriptions(spark, tables_dir, store_dir).audit().drop("change_id")
 
 
 # Tables that refer to a subscriber; nothing cascades on delete.

@@ -20,17 +20,17 @@ def _stream_path(tables: Tables, name: str) -> str:
 
 
 def change_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None,
-                  entities=("subscriber", "subscription"), finish: bool = True) -> ChangeStreamState:
+                  entities=("subscriber", "subscription")) -> ChangeStreamState:
     t = Tables(spark, tables_dir)
     root = state_dir or new_run_dir(spark, "change_stream")
     bases = {"subscriber": t.subscribers, "subscription": t.subscriptions}
     state = ChangeStreamState(spark, f"{root}/state", {e: bases[e] for e in entities})
-    return run_change_stream(spark, _stream_path(t, "change_feed"), state, f"{root}/checkpoint", finish=finish)
+    return run_change_stream(spark, _stream_path(t, "change_feed"), state, f"{root}/checkpoint")
 
 
 def subscriber_change_stream(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:
     """The subscriber table after the whole feed has streamed in."""
-    return change_stream(spark, tables_dir, state_dir, ("subscriber",), finish=False).current("subscriber")
+    return change_stream(spark, tables_dir, state_dir, ("subscriber",)).current("subscriber")
 
 
 def change_feed_stream_audit(spark: SparkSession, tables_dir: str, state_dir: str | None = None) -> DataFrame:

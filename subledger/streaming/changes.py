@@ -1,171 +1,41 @@
 """Keeping the subscriber and subscription tables current from the change
 feed read as a stream.
 
-Each micro-batch goes through ``foreachBatch`` into one snapshot store per
-entity. A store version, numbered by the batch id, holds:
-
-* ``settled``: the table with every change older than the settle point
-  applied;
-* ``pending``: valid changes newer than the settle point, not yet final;
-* ``seen``: the change_ids this batch consumed; with those of every
-  earlier committed version they make redelivered copies count once;
-* ``audit`` and ``quarantine``: the audit rows of the changes settled by
-  this batch, and the invalid changes of this batch with their reasons.
-
-Changes arrive up to a few weeks late, and a late change must take its
-event-time place. The settle point trails the latest arrival time by the
-lateness allowance, so no change can still arrive before a settled one;
-until then a change waits in ``pending`` and the current table is the
-settled one with the pending changes replayed on top. Audit rows are
-written only when a change settles, because a late change can still
-decide whether a later one applies.
-
-A batch whose version is already committed is skipped, so a restart that
-replays the last batch neither applies nor audits anything twice; Spark's
-checkpoint restores the source position.
+Each micro-batch goes through ``foreachBatch`` into one change table per
+entity, which gives late changes their event-time place and counts each
+change once. A restart that replays the last batch therefore changes
+nothing; Spark's checkpoint restores the source position.
 """
 
 from __future__ import annotations
 
-import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-from subledger.functions.clock import wall_clock
-from subledger.operators import feed
-from subledger.operators.audit import audit_rows
-from subledger.operators.joins import unseen
-from subledger.operators.replay import replay
-from subledger.schema import CHANGE_FEED, SUBSCRIBERS, SUBSCRIPTIONS
-from subledger.sources.store import SnapshotStore
 
-ENTITIES = {
-    "subscriber": dict(parse=feed.subscriber_changes, key="customer_id", image=list(feed.SUBSCRIBER_IMAGE),
-                       audit_id="customer_audit_id", columns=SUBSCRIBERS.names),
-    "subscription": dict(parse=feed.subscription_changes, key="cust_plan_id",
-                         image=list(feed.SUBSCRIPTION_IMAGE), audit_id="customer_plan_audit_id",
-                         columns=SUBSCRIPTIONS.names),
-}
-
-DEFAULT_ALLOWANCE = dt.timedelta(days=35)
+from subledger.schema import CHANGE_FEED
+from subledger.sources.change_table import ChangeTable
 
 
 class ChangeStreamState:
     """foreachBatch target and reader of the stream's tables."""
 
-    def __init__(self, spark: SparkSession, state_dir: str, bases: dict[str, DataFrame],
-                 allowance: dt.timedelta = DEFAULT_ALLOWANCE):
-        self.spark = spark
-        self.state_dir = state_dir.rstrip("/")
-        self.bases = bases
-        self.allowance = allowance
-        self.stores = {e: SnapshotStore(spark, f"{self.state_dir}/{e}") for e in bases}
+    def __init__(self, spark: SparkSession, state_dir: str, bases: dict[str, DataFrame]):
+        self.tables = {e: ChangeTable(spark, f"{state_dir.rstrip('/')}/{e}", e, base) for e, base in bases.items()}
 
-    # -- stream side -------------------------------------------------------
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            self._each_entity(lambda entity: self._apply(entity, batch, batch_id))
-        finally:
-            batch.unpersist()
-
-    def _each_entity(self, step) -> None:
-        """Run ``step`` for every entity; the entities' jobs are independent,
-        so they are submitted from parallel threads and share the cluster."""
-        with ThreadPoolExecutor(max_workers=len(self.bases)) as pool:
-            for future in [pool.submit(step, entity) for entity in self.bases]:
-                future.result()
-
-    def _state(self, entity: str):
-        spec = ENTITIES[entity]
-        store = self.stores[entity]
-        head = store.latest()
-        if head is None:
-            empty = spec["parse"](self.spark.createDataFrame([], CHANGE_FEED.struct)).where("valid")
-            return (self.bases[entity].select(*spec["columns"]), empty.drop("problems", "valid"),
-                    self.spark.createDataFrame([], "change_id long"), {})
-        version, meta = head
-        return (store.read("settled", version), store.read("pending", version), store.read_all("seen"), meta)
-
-    def _apply(self, entity: str, batch: DataFrame, batch_id: int, final: bool = False) -> None:
-        spec = ENTITIES[entity]
-        store = self.stores[entity]
-        if store.has_version(batch_id):
-            return
-        settled, pending, seen, meta = self._state(entity)
-        parsed = spec["parse"](batch)
-        # Four outputs read the batch's new changes; keep them for this step.
-        new = unseen(parsed, seen, "change_id").persist()
-        valid = new.where("valid").select(*pending.columns)
-        quarantine = new.where(~F.col("valid")).select(
-            "change_id", "action", spec["key"], "changed_at", "received_at", F.col("problems").alias("reasons"))
-        waiting = pending.unionByName(valid)
-        latest = new.agg(F.max("received_at")).first()[0]
-        known = meta.get("max_received")
-        latest_seen = max([x for x in (latest, dt.datetime.fromisoformat(known) if known else None) if x],
-                          default=None)
-        if final:
-            settle_before = dt.datetime.max
-        elif latest_seen is None:
-            settle_before = dt.datetime.min
-        else:
-            settle_before = latest_seen - self.allowance
-        due = waiting.where(F.col("changed_at") < wall_clock(settle_before))
-        later = waiting.where(F.col("changed_at") >= wall_clock(settle_before))
-        first_id = int(meta.get("audit_high_water", 0)) + 1
-        head = store.latest()
-        tables = {"pending": later, "seen": new.select("change_id"), "quarantine": quarantine}
-        unchanged = {}
-        if head is not None and due.limit(1).count() == 0:
-            # Nothing settles in this batch: the settled table stays where it is.
-            unchanged["settled"] = head[0]
-            tables["audit"] = self._empty_audit(entity)
-        else:
-            new_settled, applied = replay(settled, due, spec["key"], spec["image"])
-            tables["settled"] = new_settled.select(*spec["columns"])
-            tables["audit"] = audit_rows(applied, spec["audit_id"], spec["key"], spec["image"], first_id,
-                                         keep=["change_id"])
-
-        def describe(read) -> dict:
-            high = read("audit").agg(F.max(spec["audit_id"])).first()[0]
-            return {"audit_high_water": int(high) if high is not None else first_id - 1,
-                    "max_received": latest_seen.isoformat() if latest_seen else None,
-                    "final": final}
-
-        store.commit(tables, meta=describe, version=batch_id, unchanged=unchanged)
-        new.unpersist()
-
-    def _empty_audit(self, entity: str) -> DataFrame:
-        spec = ENTITIES[entity]
-        columns = self.bases[entity].select(*spec["columns"]).schema
-        fields = [f"{spec['audit_id']} long"] + [f"`{f.name}` {f.dataType.simpleString()}" for f in columns.fields]
-        fields += ["action string", "action_date timestamp_ntz", "change_id long"]
-        return self.spark.createDataFrame([], ", ".join(fields))
-
-    def flush(self) -> None:
-        """Settle every pending change: the end of the feed."""
-        empty = self.spark.createDataFrame([], CHANGE_FEED.struct)
-
-        def settle_all(entity: str) -> None:
-            head = self.stores[entity].latest()
-            if head is None or not head[1].get("final"):
-                self._apply(entity, empty, (head[0] + 1) if head else 0, final=True)
-
-        self._each_entity(settle_all)
+        # The entities' jobs are independent, so they share the cluster.
+        with ThreadPoolExecutor(max_workers=len(self.tables)) as pool:
+            for step in [pool.submit(table.apply, batch, batch_id) for table in self.tables.values()]:
+                step.result()
 
-    # -- reader side -------------------------------------------------------
     def current(self, entity: str) -> DataFrame:
-        """The table now: settled state with pending changes replayed."""
-        spec = ENTITIES[entity]
-        settled, pending, _, _ = self._state(entity)
-        snapshot, _ = replay(settled, pending, spec["key"], spec["image"])
-        return snapshot.select(*spec["columns"])
+        """The table after every change that has arrived."""
+        return self.tables[entity].current()
 
     def audit(self, entity: str) -> DataFrame:
-        """Audit rows of every settled change, all versions."""
-        return self.stores[entity].read_all("audit")
+        """Audit rows of every applied change that has arrived."""
+        return self.tables[entity].audit()
 
 
 def read_feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int = 1) -> DataFrame:
@@ -175,13 +45,10 @@ def read_feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int =
 
 
 def run_change_stream(spark: SparkSession, feed_path: str, state: ChangeStreamState,
-                      checkpoint_dir: str, files_per_batch: int = 1, finish: bool = True) -> ChangeStreamState:
-    """Process everything available now, then stop; with ``finish`` the
-    remaining pending changes are settled as the end of the feed."""
+                      checkpoint_dir: str, files_per_batch: int = 1) -> ChangeStreamState:
+    """Process everything available now, then stop."""
     query = (read_feed_stream(spark, feed_path, files_per_batch).writeStream
              .foreachBatch(state).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    if finish:
-        state.flush()
     return state

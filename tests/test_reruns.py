@@ -3,6 +3,7 @@
 import tempfile
 
 from subledger.plans import billing, changes
+from subledger.sources.change_table import ChangeTable
 from subledger.sources.tables import Tables
 
 
@@ -41,11 +42,19 @@ def test_audit_trail_survives_a_rerun(spark, data_root):
 def test_ingest_resumes_without_reapplying(spark, data_root):
     path = f"{data_root}/sf0.01"
     store_dir = tempfile.mkdtemp(prefix="ingest-")
-    store = changes.ingest_subscribers(spark, path, store_dir)
-    snapshot = sorted(store.read("subscribers").collect())
-    audited = store.read("customer_audit").count()
+    first = changes.ingest_subscribers(spark, path, store_dir)
+    snapshot, audited = sorted(first.current().collect()), sorted(first.audit().collect())
     again = changes.ingest_subscribers(spark, path, store_dir)
-    assert sorted(again.read("subscribers").collect()) == snapshot
-    assert again.read("customer_audit").count() == 0
-    assert again.read_all("customer_audit").count() == audited
-    assert again.latest()[1]["audit_high_water"] == audited
+    assert len(again.store.versions()) == 1
+    assert sorted(again.current().collect()) == snapshot
+    assert sorted(again.audit().collect()) == audited
+
+
+def test_a_second_ingest_may_bring_older_changes(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.01")
+    once, twice = (ChangeTable(spark, tempfile.mkdtemp(prefix="ingest-"), "subscription", t.subscriptions) for _ in range(2))
+    once.apply(t.change_feed)
+    for part in (1, 0):
+        twice.apply(t.change_feed.where(f"change_id % 2 = {part}"))
+    assert sorted(once.current().collect(), key=str) == sorted(twice.current().collect(), key=str)
+    assert sorted(once.audit().collect(), key=str) == sorted(twice.audit().collect(), key=str)

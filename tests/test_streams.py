@@ -4,8 +4,10 @@ where the batch jobs end."""
 import tempfile
 
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
+from subledger.plans import changes
 from subledger.sources.tables import Tables
 from subledger.streaming.changes import ChangeStreamState, run_change_stream
 from subledger.streaming.orders import run_order_revenue_stream
@@ -40,10 +42,10 @@ def test_change_stream_with_restart_matches_batch(spark, data_root, feed_files):
     bases = {"subscriber": t.subscribers, "subscription": t.subscriptions}
     # First run sees three of the five files, then stops.
     first = ChangeStreamState(spark, f"{root}/state", bases)
-    run_change_stream(spark, f"{feed_files}/part0[0-2]", first, f"{root}/checkpoint", finish=False)
+    run_change_stream(spark, f"{feed_files}/part0[0-2]", first, f"{root}/checkpoint")
     # A new process resumes from the same checkpoint and state, now with all files.
     second = ChangeStreamState(spark, f"{root}/state", bases)
-    run_change_stream(spark, f"{feed_files}/part*", second, f"{root}/checkpoint", finish=True)
+    run_change_stream(spark, f"{feed_files}/part*", second, f"{root}/checkpoint")
 
     con = duck(tables)
     only_ours, only_sql, n, m = diff(second.current("subscriber"), con, sql_for("subscriber_change_ingest"))
@@ -70,6 +72,37 @@ def test_replayed_batch_is_not_applied_twice(spark, data_root, feed_files):
     assert state.audit("subscriber").count() == before
 
 
+def subscriber_update(row, change_id, changed_at, received_at, **image):
+    """A made-up change to the subscriber of a feed row."""
+    return row | {"change_id": change_id, "changed_at": changed_at, "received_at": received_at} | image
+
+
+def test_late_changes_take_their_place_after_a_finished_run(spark, data_root):
+    """An update 77 days late, an insert in a file after a finished run, and
+    an older change in a later batch end where one run over all rows ends."""
+    t = Tables(spark, f"{data_root}/sf0.001")
+    schema = t.change_feed.schema
+    base = t.change_feed.where("entity = 'subscriber' and trim(upper(action)) = 'U'")
+    good = changes.parse_subscriber_changes(spark, f"{data_root}/sf0.001").where("valid and action = 'U'")
+    row = base.join(good.select("change_id"), "change_id", "left_semi").select(schema.names).first().asDict()
+    at = lambda month, day: type(row["changed_at"])(2024, month, day)
+    late = [subscriber_update(row, 9_000_001, at(2, 1), at(2, 1)),
+            subscriber_update(row, 9_000_002, at(3, 1), at(3, 1), action="D"),
+            subscriber_update(row, 9_000_003, at(1, 15), at(4, 2), action="D"),
+            subscriber_update(row, 9_000_004, at(2, 20), at(4, 3), action="I")]
+    runs = {}
+    for name, batches in {"steps": [late[:2], late[2:3], late[2:], []], "once": [late]}.items():
+        folder, root = tempfile.mkdtemp(prefix="late-"), tempfile.mkdtemp(prefix="stream-")
+        for rows in batches:
+            if rows:
+                spark.createDataFrame([Row(**r) for r in rows], schema).coalesce(1).write.mode("append").parquet(folder)
+            state = ChangeStreamState(spark, f"{root}/state", {"subscriber": t.subscribers})
+            run_change_stream(spark, folder, state, f"{root}/checkpoint")
+        runs[name] = sorted(state.current("subscriber").collect()), sorted(state.audit("subscriber").collect())
+    assert runs["steps"] == runs["once"]
+    assert [r.change_id for r in runs["once"][1]] == [9_000_003, 9_000_004, 9_000_002]
+
+
 def test_order_stream_counts_redelivered_orders_once(spark, data_root):
     tables = f"{data_root}/sf0.01"
     t = Tables(spark, tables)
