@@ -66,6 +66,40 @@ def statement_totals(customers: DataFrame, plan_lines: DataFrame, order_lines: D
                     .cast(AMOUNT).alias("total_charges")))
 
 
+REQUEST = ("request_id", "customer_id", "from_date", "to_date")
+
+
+def requested_plan_lines(requests: DataFrame, subscriptions: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Plan lines as in ``statement_plan_lines``, for requests that each name
+    a customer and a period. A customer may ask for several periods."""
+    plans = subscription_plans(subscriptions.select("customer_id", "plan_id", "start_date", "end_date"), tariffs)
+    return (requests.join(plans, "customer_id").where("start_date <= to_date AND end_date >= from_date")
+            .select(*REQUEST, F.col("plan_sp_id").alias("sp_id"), F.greatest("start_date", "from_date").alias("start_date"),
+                    F.least("end_date", "to_date").alias("end_date"), F.col("price").alias("plan_price"),
+                    F.col("cycle").alias("plan_cycle"), "has_wifi", "has_tv", "has_mobile", "monthly_charges").distinct())
+
+
+def requested_order_lines(requests: DataFrame, device_orders: DataFrame, devices: DataFrame) -> DataFrame:
+    """Distinct orders of each request's customer dated within its period."""
+    return (requests.join(priced_orders(device_orders, devices), "customer_id")
+            .where("order_date BETWEEN from_date AND to_date")
+            .select(*REQUEST, "order_id", "asset_id", "order_date", "quantity", "amount"))
+
+
+def requested_totals(requests: DataFrame, plan_lines: DataFrame, order_lines: DataFrame) -> DataFrame:
+    """One row per request with the number and charges of its lines; NULL
+    charges are skipped, and a request without lines has 0."""
+    charge = F.col("monthly_charges") * month_boundaries("start_date", "end_date")
+    plans = plan_lines.groupBy("request_id").agg(F.count(F.lit(1)).alias("plan_lines"), F.sum(charge).alias("plan_charges"))
+    orders = order_lines.groupBy("request_id").agg(F.count(F.lit(1)).alias("order_lines"), F.sum("amount").alias("order_charges"))
+    amount = lambda c: F.coalesce(c, F.lit(0)).cast(AMOUNT)
+    count = lambda c: F.coalesce(c, F.lit(0).cast("long"))
+    return (requests.join(plans, "request_id", "left").join(orders, "request_id", "left")
+            .select(*REQUEST, count("plan_lines").alias("plan_lines"), amount("plan_charges").alias("plan_charges"),
+                    count("order_lines").alias("order_lines"), amount("order_charges").alias("order_charges"))
+            .withColumn("total_charges", (F.col("plan_charges") + F.col("order_charges")).cast(AMOUNT)))
+
+
 def overlap_cases(subscriptions: DataFrame, tariffs: DataFrame, from_date: dt.date,
                   to_date: dt.date) -> DataFrame:
     """Subscriptions counted in each of the four overlap cases of a period

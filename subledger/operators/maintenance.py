@@ -86,6 +86,17 @@ def update_from(df: DataFrame, source: DataFrame, key: str, columns: list[str],
             .drop("__new", "__hit").select(*df.columns))
 
 
+# Data speeds of the mobile plans 16 to 45, in order.
+MOBILE_SPEEDS = (16, (90, 80, 40, 60, 50, 100, 60, 100, 100, 30, 60, 70, 100, 100, 60,
+                      10, 60, 90, 50, 10, 20, 40, 20, 30, 30, 70, 70, 40, 10, 80))
+# TV plan names: three plans a company, for the plans 6 to 30 and 46 to 50.
+TV_PLAN_IDS = (*range(6, 31), *range(46, 51))
+TV_PLAN_NAMES = tuple(f"{company} {plan} {n}" for company, plan in (
+    ("Et Incorporated", "Plan"), ("Non Foundation", "Plan"), ("Eu Ltd", "Plan"), ("Proin Dolor Consulting", "plan"),
+    ("Ullamcorper Duis LLP", "Plan"), ("Habitant Morbi LLP", "Plan"), ("Mauris Company", "Plan"),
+    ("Vitae Risus Duis PC", "Plan"), ("At Lacus Corp.", "Plan"), ("Sit Amet Metus Corp.", "Plan")) for n in (1, 2, 3))
+
+
 def customer_providers(subscriptions: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Distinct (customer_id, sp_id) over all subscriptions, whatever their
     dates: the providers each customer actually subscribes to."""

@@ -69,3 +69,17 @@ def consolidated_billing(spark: SparkSession, tables_dir: str, from_date: dt.dat
             customers, written("plan_lines"), written("order_lines"), from_date, to_date),
     })
     return store.read("totals", version)
+
+
+def statement_for_requests(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Statements for requests of a customer and a period of its own: plan
+    lines, order lines and totals are written in one version."""
+    t = Tables(spark, tables_dir)
+    requests = t.statement_requests.distinct()
+    store = SnapshotStore(spark, store_dir or new_run_dir(spark, "statement_for_requests"))
+    version = store.commit({
+        "plan_lines": billing.requested_plan_lines(requests, t.subscriptions, t.tariffs),
+        "order_lines": billing.requested_order_lines(requests, t.device_orders, t.devices),
+        "totals": lambda written: billing.requested_totals(requests, written("plan_lines"), written("order_lines")),
+    })
+    return store.read("totals", version)

@@ -122,6 +122,9 @@ DEVICE_ORDERS = TableSpec("device_orders", (
     _c("order_desc", STR, False, 200), _c("order_date", DATE, True), _c("quantity", INT, True)),
     (ForeignKey("customer_id", "subscribers", "customer_id"), ForeignKey("asset_id", "devices", "asset_id")))
 
+STATEMENT_REQUESTS = TableSpec("statement_requests", (
+    _c("request_id", LONG, True), _c("customer_id", LONG, True), _c("from_date", DATE), _c("to_date", DATE)))
+
 SUBSCRIBER_PAYLOAD = T.StructType([T.StructField(n, STR) for n in (
     "customer_fname", "customer_lname", "address_line1", "city", "state", "zipcode",
     "phone_number", "email", "date_of_birth")])
@@ -147,6 +150,9 @@ TABLES: dict[str, TableSpec] = {s.name: s for s in (
     PROVIDERS, TARIFFS, WIFI_TERMS, TV_TERMS, MOBILE_TERMS, DEVICES, SUBSCRIBERS, SIGNUPS,
     SUBSCRIPTIONS, BILLS, DEVICE_ORDERS, CHANGE_FEED)}
 
+# Tables that only some jobs read and a folder may lack.
+OPTIONAL_TABLES: dict[str, TableSpec] = {STATEMENT_REQUESTS.name: STATEMENT_REQUESTS}
+
 # Tables whose first column is unique by declaration; device_orders and
 # change_feed may carry redelivered copies of a row.
 KEYED_TABLES = ("providers", "tariffs", "wifi_terms", "tv_terms", "mobile_terms", "devices",

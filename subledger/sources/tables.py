@@ -10,12 +10,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.schema import TABLES
+from subledger.schema import OPTIONAL_TABLES, TABLES
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan ``<root>/<name>.parquet`` with its declared schema."""
-    spec = TABLES[name]
+    spec = TABLES.get(name) or OPTIONAL_TABLES[name]
     return spark.read.schema(spec.struct).parquet(f"{root.rstrip('/')}/{name}.parquet")
 
 
@@ -31,7 +31,7 @@ class Tables:
         self.root = root.rstrip("/")
 
     def __getattr__(self, name: str) -> DataFrame:
-        if name in TABLES:
+        if name in TABLES or name in OPTIONAL_TABLES:
             return read_table(self.spark, self.root, name)
         raise AttributeError(name)
 

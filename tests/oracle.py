@@ -12,7 +12,7 @@ import duckdb
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "subledger" / "plans" / "sql"
 
-TABLES = ("providers", "tariffs", "wifi_terms", "tv_terms", "mobile_terms", "devices", "subscribers",
+TABLES = ("statement_requests", "providers", "tariffs", "wifi_terms", "tv_terms", "mobile_terms", "devices", "subscribers",
           "signups", "subscriptions", "bills", "device_orders", "change_feed")
 
 
