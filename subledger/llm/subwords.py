@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from subledger.llm.words import buffers, pieces
+from subledger.llm.words import pieces
 
 CACHED_PARTS = 200_000
 CACHED_CHARS = 200
