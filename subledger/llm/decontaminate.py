@@ -10,6 +10,9 @@ The benchmark travels to the tasks in blocks of at most ``BLOCK_CHARS``
 characters, one pass over the documents for each block, so a larger
 benchmark takes longer but no more memory. Documents are not shuffled.
 
+Case doesn't count in any script: texts are compared after full Unicode case
+folding.
+
 Defined results: a null or empty text, document or item, matches nothing;
 an item shorter than the masks is found only word for word.
 """
@@ -31,6 +34,11 @@ BLOCK_CHARS = 16_000_000
 FILTER_BITS = 22
 
 
+def folded(texts: pa.Array) -> pa.Array:
+    """The texts without differences of case."""
+    return pa.array([t if t is None or t.isascii() else t.casefold() for t in texts.to_pylist()], texts.type)
+
+
 def _seeds(value: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
     """Seed at every position where the whole mask fits."""
     n = max(0, len(value) - mask[-1])
@@ -44,7 +52,7 @@ class SeedIndex:
     """Seeds of the benchmark items, sorted, with a bit filter before them."""
 
     def __init__(self, items: list[tuple[int, str]]):
-        found = words(pa.array([text for _, text in items], pa.string()))
+        found = words(folded(pa.array([text for _, text in items], pa.string())))
         self.ids = [i for i, _ in items]
         self.items = [found.hash[found.first[r]:found.first[r + 1]] for r in range(len(items))]
         longest = max(mask[-1] + 1 for mask in MASKS)
@@ -77,7 +85,7 @@ class SeedIndex:
 
     def overlaps(self, batch: pa.RecordBatch, similarity: float) -> Iterator[tuple[int, int, int, int, int]]:
         """(row, item id, first word, end word, equal words) of each item found."""
-        found = words(batch.column("text"))
+        found = words(folded(batch.column("text")))
         for k, start in self.candidates(found).tolist():
             own = self.items[k]
             for row in {int(np.searchsorted(found.first, max(x, 0), "right")) - 1 for x in (start, start + len(own) - 1)}:

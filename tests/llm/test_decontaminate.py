@@ -35,6 +35,14 @@ def test_finds_items_with_replaced_words(spark):
     assert {r.doc_id for r in kept.collect()} == set(range(80)) - {x for x, _ in planted}
 
 
+def test_case_of_accented_letters(spark):
+    item = "Él leyó ñandú über Straße más città čaj élan žena"  # made up for the test
+    d = spark.createDataFrame([(1, f"x {item.upper()} y"), (2, "ÉL LEYÓ")], "doc_id long, text string")
+    b = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [tuple(r) for r in benchmark_overlaps(d, b).collect()] == [(1, 7, 1, 11, 10)]
+    assert [r.doc_id for r in without_benchmark(d, b).collect()] == [2]
+
+
 def test_empty_tables(spark):
     d = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     b = spark.createDataFrame([], "item_id long, text string")
