@@ -1,10 +1,11 @@
-"""Find benchmark items in documents, with some words replaced.
+"""Find passages of benchmark items in documents, with some words changed.
 
-Seeds are hashes of a few words at fixed distances: each mask names the
-positions that count and skips the others, so a seed survives replaced words
-at the skipped positions. Document seeds are looked up among the benchmark's
-seeds; each hit lines the item up with the document, and the item counts as
-found when at least ``similarity`` of its words stand at the same places.
+An item counts as found where at least ``PASSAGE_WORDS`` words of it, or the
+whole item if it is shorter, stand in a document with at least ``similarity``
+of the words equal and in order; words may be replaced, added or left out.
+Such a passage always holds unbroken runs of a few words. Runs of the
+documents are looked up among those of the benchmark, and where enough of one
+item lie close together, the item is aligned with the text around them.
 
 The benchmark travels to the tasks in blocks of at most ``BLOCK_CHARS``
 characters, one pass over the documents for each block, so a larger
@@ -13,12 +14,14 @@ benchmark takes longer but no more memory. Documents are not shuffled.
 Case doesn't count in any script: texts are compared after full Unicode case
 folding.
 
-Defined results: a null or empty text, document or item, matches nothing;
-an item shorter than the masks is found only word for word.
+Defined results: a null or empty text, document or item, matches nothing; an
+item of which a word is a greater share than may change is found only whole.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -26,10 +29,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from subledger.llm.alignment import align
 from subledger.llm.words import Words, mix, pieces, words
 
-# Word positions that count, within spans of up to nine words.
-MASKS = ((0, 1, 2, 4, 5), (0, 1, 3, 6, 7), (0, 2, 3, 5, 8))
+PASSAGE_WORDS = 13
+RUN_WORDS = 3  # longest run that is looked up
 BLOCK_CHARS = 16_000_000
 FILTER_BITS = 22
 
@@ -39,105 +43,155 @@ def folded(texts: pa.Array) -> pa.Array:
     return pa.array([t if t is None or t.isascii() else t.casefold() for t in texts.to_pylist()], texts.type)
 
 
-def _seeds(value: np.ndarray, mask: tuple[int, ...]) -> np.ndarray:
-    """Seed at every position where the whole mask fits."""
-    n = max(0, len(value) - mask[-1])
-    total = np.full(n, hash(mask) % (1 << 64), np.uint64)
-    for j, offset in enumerate(mask):
-        total += value[offset:offset + n] * np.uint64(2 * j * 0x2545F4914F6CDD1D % (1 << 64) | 1)
+def _seeds(value: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every run of ``size`` words."""
+    n = max(0, len(value) - size + 1)
+    total = np.full(n, size, np.uint64)
+    for j in range(size):
+        total += value[j:j + n] * np.uint64(2 * j * 0x2545F4914F6CDD1D % (1 << 64) | 1)
     return mix(total)
 
 
+def _least(size: int, similarity: float) -> tuple[int, int, int]:
+    """For an item of ``size`` words: the equal words that a passage needs,
+    the length of the runs to look up, and how many of them it has at least."""
+    least = math.ceil(similarity * min(size, PASSAGE_WORDS) - 1e-9)
+    # Words equal, and the stretches that the changes part them into.
+    cases = [(n, min(int(n / similarity - n + 1e-9) + 1, n)) for n in range(least, min(size, least + 20) + 1)]
+    run = min(RUN_WORDS, *(-(-n // parts) for n, parts in cases))
+    return least, run, max(1, min(n - (run - 1) * parts for n, parts in cases))
+
+
+def _longest(pairs: np.ndarray, similarity: float) -> np.ndarray:
+    """The most neighbouring pairs of an alignment that make up at least
+    ``similarity`` of the words they span."""
+    columns = np.concatenate([[0], np.cumsum(np.diff(pairs, axis=0).max(axis=1))])
+    over = np.arange(len(pairs)) - similarity * columns
+    lowest = np.minimum.accumulate(over)
+    begin = np.searchsorted(-lowest, -(over + 1 - similarity + 1e-9))
+    end = int(np.argmax(np.arange(len(pairs)) - begin))
+    return pairs[begin[end]:end + 1]
+
+
 class SeedIndex:
-    """Seeds of the benchmark items, sorted, with a bit filter before them."""
+    """Word runs of the benchmark items, sorted, with a bit filter before them."""
 
-    def __init__(self, items: list[tuple[int, str]]):
+    def __init__(self, items: list[tuple[int, str]], similarity: float):
         found = words(folded(pa.array([text for _, text in items], pa.string())))
+        self.similarity = similarity
         self.ids = [i for i, _ in items]
         self.items = [found.hash[found.first[r]:found.first[r + 1]] for r in range(len(items))]
-        longest = max(mask[-1] + 1 for mask in MASKS)
-        short = {len(w) for w in self.items if 0 < len(w) < longest}
-        self.masks = [*MASKS, *(tuple(range(n)) for n in sorted(short))]
-        seeds, item, at = [], [], []
-        for k, own in enumerate(self.items):
-            for mask in MASKS if len(own) >= longest else [tuple(range(len(own)))] if len(own) else []:
-                made = _seeds(own, mask)
-                seeds.append(made)
-                item.append(np.full(len(made), k))
-                at.append(np.arange(len(made)))
+        self.least, runs, self.hits = np.array([_least(len(w), similarity) if len(w) else (1, 0, 1) for w in self.items], np.int64).reshape(-1, 3).T
+        self.length = np.array([len(w) for w in self.items], np.int64)
+        self.sizes = sorted(set(runs.tolist()) - {0})
+        made = [_seeds(w, n) if n else np.zeros(0, np.uint64) for w, n in zip(self.items, runs.tolist())]
         join = lambda parts, kind: np.concatenate(parts).astype(kind) if parts else np.zeros(0, kind)
-        order = np.argsort(join(seeds, np.uint64), kind="stable")
-        self.seeds, self.item, self.at = (join(x, t)[order] for x, t in ((seeds, np.uint64), (item, np.int64), (at, np.int64)))
+        seeds, item, at = join(made, np.uint64), join([np.full(len(m), k) for k, m in enumerate(made)], np.int64), join([np.arange(len(m)) for m in made], np.int64)
+        order = np.argsort(seeds, kind="stable")
+        self.seeds, self.item, self.at = seeds[order], item[order], at[order]
         self.known = np.zeros(1 << FILTER_BITS, bool)
         self.known[self.seeds >> np.uint64(64 - FILTER_BITS)] = True
 
     def candidates(self, found: Words) -> np.ndarray:
-        """Distinct (item, word position of its start) among all words."""
-        out = [np.zeros((0, 2), np.int64)]
-        for mask in self.masks:
-            seeds = _seeds(found.hash, mask)
+        """(row, item, word position of the item's start) of every run that
+        has enough others of its item near it."""
+        out = [np.zeros((0, 4), np.int64)]
+        for size in self.sizes:
+            seeds = _seeds(found.hash, size)
             place = np.flatnonzero(self.known[seeds >> np.uint64(64 - FILTER_BITS)])
+            row = np.searchsorted(found.first, place, "right") - 1
+            inside = place + size <= found.first[row + 1]
+            place, row = place[inside], row[inside]
             low = np.searchsorted(self.seeds, seeds[place], "left")
             count = np.searchsorted(self.seeds, seeds[place], "right") - low
             which = np.repeat(low - np.cumsum(count) + count, count) + np.arange(count.sum())
-            out.append(np.stack([self.item[which], np.repeat(place, count) - self.at[which]], axis=1))
-        return np.unique(np.concatenate(out), axis=0)
-
-    def overlaps(self, batch: pa.RecordBatch, similarity: float) -> Iterator[tuple[int, int, int, int, int]]:
-        """(row, item id, first word, end word, equal words) of each item found."""
+            at = np.repeat(place, count)
+            out.append(np.stack([np.repeat(row, count), self.item[which], at, at - self.at[which]], axis=1))
+        hits = np.concatenate(out)
+        # One place in the text may match several places of an item.
+        row, item, at = np.unique(hits[:, :3], axis=0).T
+        reach = (self.length[item] / self.similarity).astype(np.int64) + 1
+        group = np.cumsum(np.concatenate([[0], (np.diff(row) != 0) | (np.diff(item) != 0)])[:len(row)])
+        width = len(found.hash) + int(reach.max(initial=0)) + 1
+        key = group * width + at
+        near = np.searchsorted(key, key + reach, "right") - np.arange(len(key)) >= self.hits[item]
+        # A run counts if it lies within reach of one that opens such a place.
+        opens = key[near]
+        last = np.searchsorted(opens, key, "right") - 1
+        good = (last >= 0) & (key - opens[np.maximum(last, 0)] <= reach) if len(opens) else np.zeros(len(key), bool)
+        kept = {tuple(x) for x in np.stack([row, item, at], axis=1)[good].tolist()}
+        return np.array(sorted({(r, k, start) for r, k, at, start in hits.tolist() if (r, k, at) in kept}), np.int64).reshape(-1, 3)
+
+    def _passage(self, own: np.ndarray, text: np.ndarray, start: int) -> np.ndarray:
+        """Best passage of an item that would begin at ``start`` of the text:
+        pairs of word positions."""
+        low, high = max(start, 0), min(start + len(own), len(text))
+        same = np.flatnonzero(own[low - start:high - start] == text[low:high]) + low
+        slack = int(len(own) * (1 / self.similarity - 1)) + 1
+        low, high = max(start - slack, 0), min(start + len(own) + slack, len(text))
+        moved = np.array(align(own.tolist(), text[low:high].tolist()), np.int64).reshape(-1, 2) + [0, low]
+        return max((_longest(p, self.similarity) for p in (np.stack([same - start, same], axis=1), moved) if len(p)), key=len)
+
+    def overlaps(self, batch: pa.RecordBatch) -> Iterator[tuple[int, int, int, int, int]]:
+        """(row, item id, first word, end word, equal words) of each passage
+        found; those of one item don't overlap."""
         found = words(folded(batch.column("text")))
-        for k, start in self.candidates(found).tolist():
-            own = self.items[k]
-            for row in {int(np.searchsorted(found.first, max(x, 0), "right")) - 1 for x in (start, start + len(own) - 1)}:
-                if row >= batch.num_rows:
-                    continue
-                low, high = max(start, int(found.first[row])), min(start + len(own), int(found.first[row + 1]))
-                equal = int((found.hash[low:high] == own[low - start:high - start]).sum()) if high > low else 0
-                if equal >= similarity * len(own):
-                    yield row, self.ids[k], low - int(found.first[row]), high - int(found.first[row]), equal
-
-
-def _indexes(benchmark: DataFrame) -> Iterator[SeedIndex]:
+        passages: dict[tuple[int, int], list[tuple[int, int, int]]] = {}
+        for row, k, start in self.candidates(found).tolist():
+            first = int(found.first[row])
+            pairs = self._passage(self.items[k], found.hash[first:found.first[row + 1]], start - first)
+            if len(pairs) >= self.least[k]:
+                passages.setdefault((row, k), []).append((-len(pairs), int(pairs[0, 1]), int(pairs[-1, 1]) + 1))
+        for (row, k), places in passages.items():
+            taken: list[tuple[int, int]] = []
+            for equal, low, high in sorted(set(places)):
+                at = bisect_left(taken, (low, high))
+                if (at == 0 or taken[at - 1][1] <= low) and (at == len(taken) or taken[at][0] >= high):
+                    taken.insert(at, (low, high))
+                    yield row, self.ids[k], low, high, -equal
+
+
+def _indexes(benchmark: DataFrame, similarity: float) -> Iterator[SeedIndex]:
     """The benchmark in blocks of bounded size."""
     items = benchmark.where("length(text) > 0").select("item_id", "text")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = -(-size // BLOCK_CHARS)
     for b in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == b)
-        yield SeedIndex([tuple(r) for r in part.collect()])
+        yield SeedIndex([tuple(r) for r in part.collect()], similarity)
 
 
-def _scan(index: SeedIndex, similarity: float) -> Callable:
+def _scan(index: SeedIndex) -> Callable:
     def run(batches):
         for batch in (p for b in batches for p in pieces(b)):
-            rows = [(batch.column("doc_id")[r].as_py(), *rest) for r, *rest in index.overlaps(batch, similarity)]
+            rows = [(batch.column("doc_id")[r].as_py(), *rest) for r, *rest in index.overlaps(batch)]
             columns = list(zip(*rows)) or [()] * 5
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns],
                                              ["doc_id", "item_id", "start_word", "end_word", "equal_words"])
     return run
 
 
-def _clean(index: SeedIndex, similarity: float) -> Callable:
+def _clean(index: SeedIndex) -> Callable:
     def run(batches):
         for batch in (p for b in batches for p in pieces(b)):
             keep = np.ones(batch.num_rows, bool)
-            keep[[row for row, *_ in index.overlaps(batch, similarity)]] = False
+            keep[[row for row, *_ in index.overlaps(batch)]] = False
             yield batch.filter(pa.array(keep))
     return run
 
 
 def benchmark_overlaps(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """One row for each place where a document holds a benchmark item:
+    """One row for each place where a document holds a passage of a benchmark item:
     doc_id, item_id, start_word, end_word (exclusive) and equal_words."""
     schema = "doc_id long, item_id long, start_word long, end_word long, equal_words long"
     out = documents.sparkSession.createDataFrame([], schema)
-    for index in _indexes(benchmark):
-        out = out.union(documents.select("doc_id", "text").mapInArrow(_scan(index, similarity), schema))
+    for index in _indexes(benchmark, similarity):
+        out = out.union(documents.select("doc_id", "text").mapInArrow(_scan(index), schema))
     return out
 
 
 def without_benchmark(documents: DataFrame, benchmark: DataFrame, similarity: float = 0.8) -> DataFrame:
-    """The documents, all columns kept, that hold no benchmark item."""
-    for index in _indexes(benchmark):
-        documents = documents.mapInArrow(_clean(index, similarity), documents.schema)
+    """The documents, all columns kept, that hold no passage of a benchmark item."""
+    for index in _indexes(benchmark, similarity):
+        documents = documents.mapInArrow(_clean(index), documents.schema)
     return documents

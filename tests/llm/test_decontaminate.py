@@ -43,6 +43,19 @@ def test_case_of_accented_letters(spark):
     assert [r.doc_id for r in without_benchmark(d, b).collect()] == [2]
 
 
+def test_finds_parts_and_changed_lengths(spark):
+    rng = random.Random(5)
+    long, middle, short = made_up(rng, 59), made_up(rng, 16), made_up(rng, 7)
+    fill = lambda: made_up(rng, 50)
+    texts = [fill() + long[10:50] + fill(), fill() + middle[:8] + ["added"] + middle[8:] + fill(), fill() + middle[:8] + middle[9:],
+             short[:3] + ["other"] + short[4:] + fill(), fill() + long[:9] + fill(), fill() + short[:3] + fill()]
+    d = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    b = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate((long, middle, short))], "item_id long, text string")
+    assert sorted(tuple(r) for r in benchmark_overlaps(d, b).collect()) == [
+        (0, 0, 50, 90, 40), (1, 1, 50, 67, 16), (2, 1, 50, 65, 15), (3, 2, 0, 7, 6)]
+    assert sorted(r.doc_id for r in without_benchmark(d, b).collect()) == [4, 5]
+
+
 def test_empty_tables(spark):
     d = spark.createDataFrame([(1, "a b")], "doc_id long, text string")
     b = spark.createDataFrame([], "item_id long, text string")
