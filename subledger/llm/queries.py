@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.llm import (decontaminate, hilbert, licenses, near_vectors, passages, pii, quality, shingle_join, subwords,
+from subledger.llm import (byte_pairs, decontaminate, hilbert, licenses, near_vectors, passages, pii, quality, shingle_join, subwords,
                            warc)
 
 SHARDS = 24
@@ -82,3 +82,15 @@ def readable_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence notices in all documents, with how much of each is there."""
     return licenses.license_notices(_table(spark, tables_dir, "documents"))
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
+    """Byte-pair tokens of every document: their number, and digests of the
+    ids and of the text they decode to. ``tokenizer_path`` defaults to the
+    byte-level tokenizer in the folder TOKENIZER_DIR."""
+    merges = byte_pairs.read_merges(tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    documents = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    decoded = byte_pairs.decode(byte_pairs.encode(documents, merges).drop("text"), merges)
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
+                          F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+                          F.sha2("decoded", 256).alias("decoded_sha256"))

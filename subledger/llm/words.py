@@ -31,7 +31,8 @@ def mix(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-_BYTE = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)[_LOWER]
+CASED = mix(np.arange(1, 257, dtype=np.uint64) * _STEP)  # what each byte adds to a hash
+_BYTE = CASED[_LOWER]
 _powers: dict[str, np.ndarray] = {}
 
 
@@ -77,8 +78,9 @@ LETTERS_ONLY = np.ones(256, bool)  # everything but letters and digits parts wor
 LETTERS_ONLY[[*range(48, 58), *range(65, 91), *range(97, 123), *range(128, 256)]] = False
 
 
-def words(texts: pa.Array, between: np.ndarray = _SPACE) -> Words:
-    """Words of every row; ``between`` marks the bytes that part words."""
+def words(texts: pa.Array, between: np.ndarray = _SPACE, values: np.ndarray = _BYTE) -> Words:
+    """Words of every row; ``between`` marks the bytes that part words, and
+    with ``CASED`` as ``values`` capitals differ from small letters."""
     data, offsets = buffers(texts)
     if not len(data):
         none = np.zeros(0, np.int64)
@@ -93,7 +95,7 @@ def words(texts: pa.Array, between: np.ndarray = _SPACE) -> Words:
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     up, down = _power_tables(len(data))
     total = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * up[:len(data)], out=total[1:])
+    np.cumsum(values[data] * up[:len(data)], out=total[1:])
     value = mix((total[end] - total[start]) * down[start])
     return Words(value, start, end, np.searchsorted(start, offsets), data, offsets)
 
