@@ -12,12 +12,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from subledger.functions.pricing import month_boundaries, services_included
+from subledger.functions.pricing import month_boundaries, month_index, services_included
+from subledger.operators.joins import broadcast_if_small
 from subledger.operators.numbering import assign_identity
-from subledger.operators.pricing import priced_bills, priced_orders, subscription_plans
+from subledger.operators.pricing import active_by_month, priced_bills, priced_orders, subscription_plans
 from subledger.schema import AMOUNT
 
 
@@ -67,21 +68,56 @@ def statement_totals(customers: DataFrame, plan_lines: DataFrame, order_lines: D
 
 
 REQUEST = ("request_id", "customer_id", "from_date", "to_date")
+BUCKET_DAYS = 31
+
+
+def _bucket(day: str) -> Column:
+    return F.floor(F.unix_date(F.col(day)) / BUCKET_DAYS).alias("bucket")
+
+
+def _buckets(start: str, end: str) -> Column:
+    """Every time bucket from ``start`` to ``end``; none if they are inverted."""
+    days = F.when(F.col(start) <= F.col(end), F.sequence(_bucket(start), _bucket(end)))
+    return F.explode(days).alias("bucket")
+
+
+def _of_requesting_customers(rows: DataFrame, requests: DataFrame, start: str, end: str) -> DataFrame:
+    """Rows of customers with requests that meet the time between the first
+    and the last day that the customer asks for."""
+    asked = requests.groupBy("customer_id").agg(F.min(F.least("from_date", "to_date")).alias("__first"),
+                                                F.max(F.greatest("from_date", "to_date")).alias("__last"))
+    asked = broadcast_if_small(asked, asked.count(), 24)
+    return rows.join(asked, "customer_id").where(
+        (F.col(start) <= F.col("__last")) & (F.col(end) >= F.col("__first"))).drop("__first", "__last")
 
 
 def requested_plan_lines(requests: DataFrame, subscriptions: DataFrame, tariffs: DataFrame) -> DataFrame:
     """Plan lines as in ``statement_plan_lines``, for requests that each name
-    a customer and a period. A customer may ask for several periods."""
-    plans = subscription_plans(subscriptions.select("customer_id", "plan_id", "start_date", "end_date"), tariffs)
-    return (requests.join(plans, "customer_id").where("start_date <= to_date AND end_date >= from_date")
-            .select(*REQUEST, F.col("plan_sp_id").alias("sp_id"), F.greatest("start_date", "from_date").alias("start_date"),
-                    F.least("end_date", "to_date").alias("end_date"), F.col("price").alias("plan_price"),
-                    F.col("cycle").alias("plan_cycle"), "has_wifi", "has_tv", "has_mobile", "monthly_charges").distinct())
+    a customer and a period. A customer may ask for several periods.
+
+    Requests and subscriptions meet in time buckets, so a customer with very
+    many of both is spread over tasks. The one that begins later lies in a
+    single bucket, the other one in all buckets that it covers, and so each
+    pair meets once: either the subscription begins in the period, or it is
+    running when the period begins."""
+    plans = subscription_plans(_of_requesting_customers(
+        subscriptions.select("customer_id", "plan_id", "start_date", "end_date"), requests, "start_date", "end_date"), tariffs)
+    on = ["customer_id", "bucket"]
+    begins = (requests.select("*", _buckets("from_date", "to_date")).join(plans.select("*", _bucket("start_date")), on)
+              .where("start_date BETWEEN from_date AND to_date AND end_date >= from_date"))
+    runs = (requests.select("*", _bucket("from_date")).join(plans.select("*", _buckets("start_date", "end_date")), on)
+            .where("start_date < from_date AND from_date <= end_date AND start_date <= to_date"))
+    return begins.unionByName(runs).select(
+        *REQUEST, F.col("plan_sp_id").alias("sp_id"), F.greatest("start_date", "from_date").alias("start_date"),
+        F.least("end_date", "to_date").alias("end_date"), F.col("price").alias("plan_price"),
+        F.col("cycle").alias("plan_cycle"), "has_wifi", "has_tv", "has_mobile", "monthly_charges").distinct()
 
 
 def requested_order_lines(requests: DataFrame, device_orders: DataFrame, devices: DataFrame) -> DataFrame:
-    """Distinct orders of each request's customer dated within its period."""
-    return (requests.join(priced_orders(device_orders, devices), "customer_id")
+    """Distinct orders of each request's customer dated within its period,
+    matched by customer and time bucket."""
+    orders = priced_orders(_of_requesting_customers(device_orders, requests, "order_date", "order_date"), devices)
+    return (requests.select("*", _buckets("from_date", "to_date")).join(orders.withColumn("bucket", _bucket("order_date")), ["customer_id", "bucket"])
             .where("order_date BETWEEN from_date AND to_date")
             .select(*REQUEST, "order_id", "asset_id", "order_date", "quantity", "amount"))
 
@@ -137,3 +173,19 @@ def billing_run(unbilled: DataFrame, subscriptions: DataFrame, tariffs: DataFram
     issued = first_bills(unbilled, next_transaction_id)
     return priced_bills(issued, subscriptions, tariffs).select(
         "transaction_id", "customer_id", "month", "year", "total_amount", "yearly_estimate")
+
+
+def missing_bills(bills: DataFrame, subscriptions: DataFrame, tariffs: DataFrame, last_month: dt.date) -> DataFrame:
+    """customer_id, month, year and amounts of every month up to
+    ``last_month`` in which a customer had an active subscription but no bill.
+
+    Subscriptions are reduced to the months that they cover, one row for each
+    customer and month whatever their number, and the billed months are taken
+    away. Both sides are spread by customer and month, so an account with very
+    many subscriptions takes as many tasks as it has months."""
+    covered = active_by_month(subscriptions, tariffs, 0, last_month.year * 12 + last_month.month - 1)
+    billed = bills.select("customer_id", month_index("year", "month").alias("month_idx")).where("month_idx is not null").distinct()
+    return covered.join(billed, ["customer_id", "month_idx"], "left_anti").select(
+        "customer_id", (F.col("month_idx") % 12 + 1).cast("int").alias("month"),
+        F.floor(F.col("month_idx") / 12).cast("int").alias("year"), F.col("top_charge").alias("total_amount"),
+        (F.col("top_charge") * 12).cast(AMOUNT).alias("yearly_estimate"))

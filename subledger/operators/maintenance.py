@@ -12,6 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from subledger.operators.pricing import subscription_plans
+from subledger.operators.table_changes import delete_matching
+from subledger.sources.interim import materialize
 
 
 def relabel(df: DataFrame, key: str, prefixes: dict[str, str]) -> DataFrame:
@@ -61,11 +63,15 @@ def term_months(seed: str, key) -> Column:
     return (h % 12 + 1).cast("int")
 
 
+def term_end(seed: str) -> Column:
+    """Start date + a pseudo-random 1 to 12 months; a day past the month's end
+    clamps to its last day."""
+    return F.add_months("start_date", term_months(seed, "cust_plan_id"))
+
+
 def assign_terms(subscriptions: DataFrame, seed: str) -> DataFrame:
-    """End date = start date + a pseudo-random 1 to 12 months, on every
-    row; a day past the month's end clamps to its last day."""
-    return subscriptions.withColumn(
-        "end_date", F.add_months("start_date", term_months(seed, "cust_plan_id")))
+    """A new end date on every row."""
+    return subscriptions.withColumn("end_date", term_end(seed))
 
 
 def update_from(df: DataFrame, source: DataFrame, key: str, columns: list[str],
@@ -122,20 +128,25 @@ def realign_registrations(signups: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def purge_registrations(signups: DataFrame, pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(survivors, deleted): registrations whose (customer_id, sp_id) is a
-    subscribed pair survive; the others are deleted."""
-    keys = pairs.select("customer_id", "sp_id")
-    return (signups.join(keys, ["customer_id", "sp_id"], "left_semi").select(*signups.columns),
-            signups.join(keys, ["customer_id", "sp_id"], "left_anti").select(*signups.columns))
+    subscribed pair survive; the others are deleted. The pairs are joined once,
+    for the keys of the deleted rows."""
+    unmatched = materialize(signups.join(pairs, ["customer_id", "sp_id"], "left_anti").select("reg_id"), "unmatched-registrations")
+    survivors, changes = delete_matching(signups, unmatched, ["reg_id"])
+    return survivors, changes.select("before.*")
 
 
 # States assigned by customer_id modulo 5, in residue order 0..4.
 STATES_BY_RESIDUE = ("TX", "MA", "CA", "NY", "IL")
 
 
-def assign_states(customers: DataFrame, states=STATES_BY_RESIDUE) -> DataFrame:
+def state_of(states=STATES_BY_RESIDUE) -> Column:
+    """The state of a customer id."""
     arr = F.array(*[F.lit(s) for s in states])
-    idx = (F.pmod(F.col("customer_id"), F.lit(len(states))) + 1).cast("int")
-    return customers.withColumn("state", F.element_at(arr, idx))
+    return F.element_at(arr, (F.pmod(F.col("customer_id"), F.lit(len(states))) + 1).cast("int"))
+
+
+def assign_states(customers: DataFrame, states=STATES_BY_RESIDUE) -> DataFrame:
+    return customers.withColumn("state", state_of(states))
 
 
 @dataclass(frozen=True)
@@ -164,17 +175,16 @@ CITY_RULES = (
 )
 
 
-def assign_cities(customers: DataFrame, rules=CITY_RULES) -> DataFrame:
-    """City from state and customer id range. The rule table is tiny and
-    fixed, so it is broadcast and joined on state with the range as a
-    residual condition; customers matching no rule keep their city."""
-    spark = customers.sparkSession
+def city_of(rules=CITY_RULES) -> Column:
+    """City from state and customer id range; customers matching no rule keep
+    their city."""
     low, high = -(2 ** 63), 2 ** 63 - 1
-    table = spark.createDataFrame(
-        [(r.state, low if r.lo is None else r.lo, high if r.hi is None else r.hi, r.city) for r in rules],
-        "__state string, __lo long, __hi long, __city string")
-    cond = ((customers["state"] == table["__state"])
-            & customers["customer_id"].between(table["__lo"], table["__hi"]))
-    return (customers.join(F.broadcast(table), cond, "left")
-            .withColumn("city", F.coalesce("__city", "city"))
-            .select(*customers.columns))
+    out = F.col("city")
+    for r in rules:
+        match = (F.col("state") == r.state) & F.col("customer_id").between(low if r.lo is None else r.lo, high if r.hi is None else r.hi)
+        out = F.when(match, r.city).otherwise(out)
+    return out
+
+
+def assign_cities(customers: DataFrame, rules=CITY_RULES) -> DataFrame:
+    return customers.withColumn("city", city_of(rules))

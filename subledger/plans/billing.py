@@ -7,13 +7,17 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.operators import billing
+from subledger.operators import billing, feed
+from subledger.operators.adjustments import bill_adjustments as adjustments
+from subledger.operators.numbering import assign_identity
 from subledger.session import new_run_dir
+from subledger.sources.interim import materialize
 from subledger.sources.store import SnapshotStore
 from subledger.sources.tables import Tables
 
 STATEMENT_FROM = dt.date(2019, 3, 15)
 STATEMENT_TO = dt.date(2019, 9, 15)
+CATCH_UP_MONTH = dt.date(2024, 12, 1)
 
 
 def issue_first_bills(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
@@ -54,6 +58,37 @@ def monthly_billing_run(spark: SparkSession, tables_dir: str, store_dir: str | N
     return issue_first_bills(spark, tables_dir, store_dir or new_run_dir(spark, "monthly_billing_run"))
 
 
+def billing_catch_up(spark: SparkSession, tables_dir: str, last_month: dt.date = CATCH_UP_MONTH,
+                     store_dir: str | None = None) -> DataFrame:
+    """Issue the bills that are missing up to ``last_month``: one for every
+    month in which a customer had an active subscription but got no bill.
+
+    The new bills are appended as one committed version of ``store_dir`` and
+    returned. Bills that earlier runs appended there count as issued, so a run
+    with nothing to catch up on appends and returns none. Transaction ids go on
+    after the highest one, by year, month and customer."""
+    t = Tables(spark, tables_dir)
+    store = SnapshotStore(spark, store_dir or new_run_dir(spark, "billing_catch_up"))
+    bills = t.bills.select("transaction_id", "customer_id", "month", "year")
+    if store.latest() is not None:
+        bills = bills.unionByName(store.read_all("issued").select(*bills.columns))
+    missing = materialize(billing.missing_bills(bills, t.subscriptions, t.tariffs, last_month), "missing-bills")
+    start = (bills.agg(F.max("transaction_id")).first()[0] or 499999) + 1
+    issued = assign_identity(missing, ["year", "month", "customer_id"], "transaction_id", start).select(
+        "transaction_id", *missing.columns)
+    if missing.isEmpty():
+        return issued
+    return store.read("issued", store.commit({"issued": issued}, meta={"issued_from": int(start)}))
+
+
+def bill_adjustments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bills whose amount changes once the subscription changes of the feed
+    are applied, with the difference to charge or credit."""
+    t = Tables(spark, tables_dir)
+    changes = feed.subscription_changes(t.change_feed).where("valid")
+    return adjustments(t.bills, t.subscriptions, t.tariffs, changes)
+
+
 def consolidated_billing(spark: SparkSession, tables_dir: str, from_date: dt.date = STATEMENT_FROM,
                          to_date: dt.date = STATEMENT_TO, store_dir: str | None = None) -> DataFrame:
     """Statements of every customer for one period: plan lines, order lines

@@ -11,7 +11,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from subledger.operators import billing, pricing, reports, views
+from subledger.operators import billing, churn, pricing, reports, views
+from subledger.sources.interim import materialize
 from subledger.sources.tables import Tables
 
 STATEMENT_FROM = dt.date(2019, 3, 15)
@@ -156,3 +157,10 @@ def customer_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = Tables(spark, tables_dir)
     return reports.customer_summary(t.subscribers, t.subscriptions, t.signups, t.bills,
                                     t.device_orders, t.devices)
+
+
+def provider_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers that each provider has, gains and loses from month to month,
+    and how many of the lost went to another provider."""
+    t = Tables(spark, tables_dir)
+    return churn.provider_churn(materialize(churn.provider_moves(t.subscriptions, t.tariffs), "provider-moves"))
