@@ -62,3 +62,40 @@ def test_empty_tables(spark):
     assert benchmark_overlaps(d, b).count() == 0 and without_benchmark(d, b).count() == 1
     full = spark.createDataFrame([(1, "a b")], "item_id long, text string")
     assert benchmark_overlaps(d.limit(0), full).count() == 0
+
+
+def has_passage(text, item, least=11, similarity=0.8):
+    """Whether some stretch of the item stands in the text with enough equal words, at one offset."""
+    for offset in range(-len(item), len(text)):
+        pairs = [k for k in range(len(item)) if 0 <= k + offset < len(text) and item[k] == text[k + offset]]
+        if any(j - i + 1 >= least and j - i + 1 >= similarity * (pairs[j] - pairs[i] + 1) for i in range(len(pairs)) for j in range(i, len(pairs))):
+            return True
+    return False
+
+
+def test_quoted_parts_equal_trying_every_offset(spark):
+    rng = random.Random(21)
+    items = [made_up(rng, n) for n in (15, 26, 59)]
+    docs = []
+    for _ in range(240):
+        item = rng.choice(items)
+        part = item[(at := rng.randrange(len(item) - 9)):at + rng.randrange(10, 40)]
+        for k in range(len(part)):
+            if rng.random() < 0.17:
+                part[k] = "replaced"
+        docs.append(made_up(rng, 30) + part + made_up(rng, 30))
+    d = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(docs)], "doc_id long, text string")
+    b = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    want = {(i, k) for i, t in enumerate(docs) for k, item in enumerate(items) if has_passage(t, item)}
+    assert 60 < len(want) < 200 and {(r.doc_id, r.item_id) for r in benchmark_overlaps(d, b).collect()} == want
+
+
+def test_benchmark_in_blocks(spark, monkeypatch):
+    monkeypatch.setattr("subledger.llm.decontaminate.BLOCK_CHARS", 100)
+    rng = random.Random(2)
+    items = [made_up(rng, 20) for _ in range(6)]
+    rows = [(i, " ".join(made_up(rng, 9) + items[i % 6])) for i in range(12)] + [(12, " ".join(made_up(rng, 2000))), (0, " ".join(items[0]))]
+    d = spark.createDataFrame(rows, "doc_id long, text string")
+    b = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(items)], "item_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in benchmark_overlaps(d, b).collect()) == sorted([(i, i % 6) for i in range(12)] + [(0, 0)])
+    assert [r.doc_id for r in without_benchmark(d, b).collect()] == [12]
