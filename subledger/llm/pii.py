@@ -151,5 +151,6 @@ def redact(documents: DataFrame) -> DataFrame:
     text = F.expr("""aggregate(__spans, struct(0 as at, '' as out), (s, x) -> if(x.end <= s.at, s, struct(x.end as at,
         if(x.start < s.at, s.out, concat(s.out, substring(text, s.at + 1, x.start - s.at), '[', upper(x.kind), ']')) as out)),
         s -> concat(s.out, substring(text, s.at + 1)))""")
-    return (documents.withColumn("text_key", _text_key()).join(spans, "text_key", "left")
+    spans = spans.withColumnRenamed("text_key", "__text_key")
+    return (documents.withColumn("__text_key", _text_key()).join(spans, "__text_key", "left")
             .withColumn("text", F.when(F.col("__spans").isNull(), F.col("text")).otherwise(text)).select(documents.columns))

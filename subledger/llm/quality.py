@@ -86,15 +86,20 @@ def _vectors(batches):
     for batch in (p for b in batches for p in pieces(b)):
         found = words(batch.column("text"))
         bucket, first = _buckets(found), found.first
-        rows = [np.bincount(bucket[a:b], minlength=BUCKETS) / max(1, b - a) for a, b in zip(first[:-1], first[1:])]
-        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.float64())), batch.column("good")], ["shapes", "good"])
-
-
-def _fit(shapes: np.ndarray, good: np.ndarray, steps: int = 400, decay: float = 1e-4) -> tuple[np.ndarray, float]:
-    """Logistic regression on probabilities, by accelerated gradient steps."""
-    x = np.hstack([np.sqrt(shapes), np.ones((len(shapes), 1))])
+        # Counts are packed, four bytes each: the sample goes to the driver.
+        rows = [np.bincount(bucket[a:b], minlength=BUCKETS).astype(np.int32).tobytes() for a, b in zip(first[:-1], first[1:])]
+        yield pa.RecordBatch.from_arrays([pa.array(rows, pa.binary()), batch.column("good")], ["shapes", "good"])
+
+
+def _fit(shapes: list[bytes], good: np.ndarray, steps: int = 400, decay: float = 1e-4) -> tuple[np.ndarray, float]:
+    """Logistic regression of probabilities on the roots of the buckets'
+    shares, by accelerated gradient steps."""
+    x = np.ones((len(shapes), BUCKETS + 1))
+    for row, packed in zip(x, shapes):
+        counts = np.frombuffer(packed, np.int32)
+        row[:-1] = np.sqrt(counts / max(1, counts.sum()))
     w = look = np.zeros(x.shape[1])
-    rate = 4 / max(1e-9, (x ** 2).sum(axis=1).max())
+    rate = 4 / max(1e-9, np.einsum("ij,ij->i", x, x).max())
     for k in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ look, -50, 50)))
         new = look - rate * (x.T @ (p - good) / len(x) + decay * look)
@@ -102,7 +107,7 @@ def _fit(shapes: np.ndarray, good: np.ndarray, steps: int = 400, decay: float =
     return w[:-1], float(w[-1])
 
 
-def _score(weights: np.ndarray, bias: float, floor: float):
+def _score(weights: np.ndarray, bias: float, floor: float, name: str):
     def run(batches):
         for batch in (p for b in batches for p in pieces(b)):
             found = words(batch.column("text"))
@@ -111,24 +116,25 @@ def _score(weights: np.ndarray, bias: float, floor: float):
                               for a, b in zip(first[:-1], first[1:])])
             score = 1 / (1 + np.exp(-np.clip(score, -50, 50)))
             keep = pa.array((np.diff(first) > 0) & (score >= floor))
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, "quality"]).filter(keep)
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(score)], [*batch.schema.names, name]).filter(keep)
     return run
 
 
-def good_documents(documents: DataFrame, floor: float = 0.5) -> DataFrame:
-    """The documents that read as text, with their score as ``quality`` (a
-    column of that name is replaced)."""
-    documents = documents.drop("quality")
+def good_documents(documents: DataFrame, floor: float = 0.5, name: str = "quality") -> DataFrame:
+    """The documents that read as text, with their score as the column ``name``
+    (one of that name is replaced)."""
+    documents = documents.drop(name)
     texts = documents.select("doc_id", "text")
     votes = materialize(texts.mapInArrow(_votes, "doc_id long, votes array<int>, written boolean"), "quality-votes").where("written")
     patterns = {tuple(r.votes): r.n for r in votes.groupBy("votes").agg(F.count(F.lit(1)).alias("n")).collect()}
     truth = fit_votes(patterns)
     if not truth:
-        return documents.where("false").withColumn("quality", F.lit(0.0))
+        return documents.where("false").withColumn(name, F.lit(0.0))
     labels = documents.sparkSession.createDataFrame([(list(v), p) for v, p in truth.items()], "votes array<int>, good double")
     sample = votes.orderBy(F.xxhash64("doc_id"), "doc_id").limit(SAMPLE_ROWS).join(F.broadcast(labels), "votes")
     rows = (texts.join(F.broadcast(sample.select("doc_id", "good")), "doc_id")
-            .mapInArrow(_vectors, "shapes array<double>, good double").limit(2 * SAMPLE_ROWS).toPandas())
-    weights, bias = _fit(np.stack(rows["shapes"]), rows["good"].to_numpy()) if len(rows) else (np.zeros(BUCKETS), 1.0)
-    schema = T.StructType([*documents.schema, T.StructField("quality", T.DoubleType())])
-    return documents.mapInArrow(_score(weights, bias, floor), schema)
+            .mapInArrow(_vectors, "shapes binary, good double").limit(2 * SAMPLE_ROWS).toArrow())
+    shapes, good = (rows.column(c).to_pylist() for c in ("shapes", "good"))
+    weights, bias = _fit(shapes, np.array(good)) if shapes else (np.zeros(BUCKETS), 1.0)
+    schema = T.StructType([*documents.schema, T.StructField(name, T.DoubleType())])
+    return documents.mapInArrow(_score(weights, bias, floor, name), schema)
