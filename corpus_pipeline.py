@@ -25,7 +25,7 @@ from subledger.sources.interim import materialize
 
 
 def keep_readable(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    return quality.good_documents(docs).select(docs.columns)
+    return quality.good_documents(docs, name="__quality").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
