@@ -96,10 +96,11 @@ def _changed_keys(changes: DataFrame, key: str) -> DataFrame:
 
 
 def last_states(judged: DataFrame, key: str) -> DataFrame:
-    """``key``, ``present`` and ``image`` after the last change of each key."""
+    """``key``, ``present`` and ``image`` after the last change of each key,
+    and the place (changed_at, change_id) of that change."""
     after = F.when(F.col("applied") & F.col("action").isin("I", "U"), F.col("image")).otherwise(F.col("prior"))
     last = F.max(F.struct(*_ORDER, "present", after.alias("image")))
-    return judged.groupBy(key).agg(last.alias("__last")).select(key, "__last.present", "__last.image")
+    return judged.groupBy(key).agg(last.alias("__last")).select(key, "__last.present", "__last.image", *[f"__last.{c}" for c in _ORDER])
 
 
 def applied_changes(judged: DataFrame, key: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """A table kept current from a feed of changes that may arrive late, twice
 or again after a restart.
 
-Every step adds one version to a snapshot store and rewrites nothing:
+Every step adds one version to a snapshot store:
 
 * ``changes``: the changes judged in this step, each with whether it applied,
   the image before it and whether its key is present after it;
@@ -10,13 +10,20 @@ Every step adds one version to a snapshot store and rewrites nothing:
   changes with their reasons;
 * ``base``: the table before any change, written once and linked later.
 
+Versions take in earlier ones as their number doubles, so neither a step nor a
+read grows with the number of steps before it.
+
 A change takes its place in (changed_at, change_id) order however late it
-comes: its key is replayed from the earliest new change on, and the later
-changes of that key are judged again. The newest version of a change or of a
-row counts, so table and audit trail always equal one run over the whole
-feed. Ids of the audit trail number it in that order and move when a late
-change enters. A change id counts once, so a step that runs again after a
+comes. Where it comes after all known changes of its key, the key's last state
+is all that is read; otherwise the key is replayed from the earliest new
+change on, and its later changes are judged again. The newest version of a
+change or of a row counts, so table and audit trail always equal one run over
+the whole feed. A change id counts once, so a step that runs again after a
 stop adds nothing.
+
+The audit trail is numbered by day: each day keeps the positions of its rows,
+and the numbers of rows of the days before give the ids. A change that comes
+late moves the ids after it, but only its own day is sorted and written again.
 """
 
 from __future__ import annotations
@@ -25,8 +32,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from subledger.operators import feed
-from subledger.operators.audit import audit_rows
 from subledger.operators.joins import broadcast_if_small, unseen
+from subledger.operators.numbering import assign_identity
 from subledger.operators.replay import applied_changes, last_states, outcomes
 from subledger.schema import CHANGE_FEED, SUBSCRIBERS, SUBSCRIPTIONS
 from subledger.sources.interim import materialize
@@ -43,13 +50,20 @@ ENTITIES = {
 
 def _newest(rows: DataFrame, key: str) -> DataFrame:
     last = F.max("version").over(Window.partitionBy(key))
-    return rows.withColumn("__last", last).where("version = __last").drop("__last", "version")
+    return rows.withColumn("__last", last).where("version = __last").drop("__last")
+
+
+def _last_written(rows: DataFrame) -> DataFrame:
+    """The rows of each day's newest version; there is one to look up a day."""
+    newest = rows.groupBy("day").agg(F.max("version").alias("version"))
+    return rows.join(F.broadcast(newest), ["day", "version"]).select(rows.columns)
 
 
 class ChangeTable:
     def __init__(self, spark: SparkSession, root: str, entity: str, base: DataFrame):
         self.spark = spark
         self.store = SnapshotStore(spark, root)
+        self.trail = SnapshotStore(spark, f"{root.rstrip('/')}/audit")
         self.start = base
         self.parse, self.key, self.image, self.audit_id, self.columns = (
             ENTITIES[entity][k] for k in ("parse", "key", "image", "audit_id", "columns"))
@@ -60,7 +74,9 @@ class ChangeTable:
         head = self.store.latest()
         parsed = self.parse(feed_rows)
         if head is not None:
-            parsed = unseen(parsed, self.store.read_all("seen"), "change_id")
+            # Ids rise with arrival, so the bounds of the batch rule out most stored ones.
+            low, high = feed_rows.agg(F.min("change_id"), F.max("change_id")).first()
+            parsed = unseen(parsed, self.store.appended("seen").where(F.col("change_id").between(low, high)), "change_id")
         new = materialize(parsed, "new-changes")
         if head is not None and new.isEmpty():
             return
@@ -74,13 +90,13 @@ class ChangeTable:
         tables = {
             "changes": judged.withColumn("version", F.lit(version)),
             "rows": last_states(judged, self.key).withColumn("version", F.lit(version)),
-            "seen": new.select("change_id"),
+            "seen": new.select("change_id").sortWithinPartitions("change_id"),
             "quarantine": new.where(~F.col("valid")).select(
                 "change_id", "action", self.key, "changed_at", "received_at", F.col("problems").alias("reasons")),
         }
-        if head is None:
-            tables["base"] = self.start.select(*self.columns)
-        self.store.commit(tables, {"batch_id": batch_id}, version, {} if head is None else {"base": head[0]})
+        replaced = {"changes": "change_id", "rows": self.key}
+        self.store.append(tables, lambda name, rows: _newest(rows, replaced[name]) if name in replaced else rows,
+                          {"batch_id": batch_id}, {"base": self.start.select(*self.columns)})
 
     def _resume(self, base: DataFrame, new: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The state of each changed key just before its earliest new change,
@@ -88,12 +104,19 @@ class ChangeTable:
         place = F.struct("changed_at", "change_id")
         first = materialize(new.groupBy(self.key).agg(F.min(place).alias("__from")), "first-changes")
         first = broadcast_if_small(first, first.count(), 32)
-        known = _newest(self.store.read_all("changes").join(first, self.key), "change_id")
-        before = materialize(last_states(known.where(place < F.col("__from")), self.key), "states-before")
-        later = known.where(place >= F.col("__from")).select(
-            self.key, "change_id", "changed_at", "action", "image.*")
+        last = materialize(_newest(self.store.appended("rows").join(first, self.key), self.key), "last-states")
+        state = [self.key, "present", "image"]
+        before = last.where(place < F.col("__from")).select(state)
+        late = last.where(place >= F.col("__from")).select(self.key, "__from")
+        n_late = late.count()
+        if n_late:
+            known = _newest(self.store.appended("changes").join(broadcast_if_small(late, n_late, 32), self.key), "change_id")
+            earlier = materialize(last_states(known.where(place < F.col("__from")), self.key), "states-before")
+            before = before.unionByName(earlier.select(state))
+            new = new.unionByName(known.where(place >= F.col("__from")).select(
+                self.key, "change_id", "changed_at", "action", "image.*"))
         untouched = base.join(first, self.key, "left_semi").join(before, self.key, "left_anti").select(self.key, *self.image)
-        return (untouched.unionByName(before.where("present").select(self.key, "image.*")), new.unionByName(later))
+        return untouched.unionByName(before.where("present").select(self.key, "image.*")), new
 
     def _started(self) -> SnapshotStore:
         if self.store.latest() is None:
@@ -103,11 +126,33 @@ class ChangeTable:
     def current(self) -> DataFrame:
         """The table after every change consumed so far."""
         store = self._started()
-        rows = _newest(store.read_all("rows"), self.key)
+        rows = _newest(store.appended("rows"), self.key)
         return (store.read("base").join(rows, self.key, "left_anti").select(*self.columns)
                 .unionByName(rows.where("present").select(self.key, "image.*").select(*self.columns)))
 
+    def _number_days(self) -> None:
+        """Number the audit rows of the days that changed since the last call."""
+        head, done = self._started().latest()[0], self.trail.latest()
+        upto = -1 if done is None else done[1]["upto"]
+        if upto == head:
+            return
+        day = F.col("changed_at").cast("date")
+        changes = self.store.appended("changes").withColumn("day", day)
+        touched = materialize(changes.where(F.col("version") > upto).select("day").distinct(), "audit-days")
+        applied = applied_changes(_newest(changes.join(F.broadcast(touched), "day"), "change_id"), self.key)
+        numbered = assign_identity(applied.withColumn("day", day), ["changed_at", "change_id"], "__n", 1)
+        days = numbered.groupBy("day").agg(F.min("__n").alias("__first"), F.count(F.lit(1)).alias("n"))
+        version = F.lit(0 if done is None else done[0] + 1).alias("version")
+        rows = numbered.join(F.broadcast(days.drop("n")), "day").withColumn("position", F.col("__n") - F.col("__first"))
+        tables = {"days": touched.join(days, "day", "left").select("day", F.coalesce("n", F.lit(0)).cast("long").alias("n"), version),
+                  "rows": rows.drop("__n", "__first").select("*", version)}
+        self.trail.append(tables, lambda name, rows: _last_written(rows), {"upto": head})
+
     def audit(self) -> DataFrame:
         """Audit rows of every applied change, numbered from 1 in order."""
-        applied = applied_changes(_newest(self._started().read_all("changes"), "change_id"), self.key)
-        return audit_rows(applied, self.audit_id, self.key, self.image, keep=["change_id"])
+        self._number_days()
+        days = _last_written(self.trail.appended("days"))
+        before = F.sum("n").over(Window.orderBy("day")) - F.col("n")
+        rows = self.trail.appended("rows").join(F.broadcast(days.select("day", "version", before.alias("__before"))), ["day", "version"])
+        return rows.select((F.col("__before") + F.col("position") + 1).cast("bigint").alias(self.audit_id), self.key, *self.image, "action",
+                           F.col("changed_at").alias("action_date"), "change_id")

@@ -80,6 +80,38 @@ class SnapshotStore:
                  if table not in meta.get("_links", {})]
         return self.spark.read.parquet(*paths) if paths else None
 
+    def appended(self, table: str) -> DataFrame | None:
+        """The union of ``table`` over the versions that ``append`` wrote and
+        that no later one has taken in: about as many as the number of
+        versions has binary digits."""
+        paths, version = [], max(self.versions(), default=-1)
+        while version >= 0:
+            paths.append(self._table_dir(version, table))
+            version = int(self.versions()[version]["_since"]) - 1
+        return self.spark.read.parquet(*paths) if paths else None
+
+    def append(self, tables: dict[str, DataFrame], fold, meta: dict | None = None, first: dict[str, DataFrame] | None = None) -> int:
+        """Add rows to growing tables as one version, taking in earlier ones.
+
+        Version n (from 1) holds the rows of as many versions as the largest
+        power of two that divides n. So reads meet few versions however many
+        steps there were, and each row is written again at most once for every
+        doubling. ``fold(name, rows)`` drops rows that newer ones replace.
+        ``first`` are tables that the first version writes and later ones link."""
+        head = self.latest()
+        version = 0 if head is None else head[0] + 1
+        since = version & (version + 1)
+        older, at = {name: [] for name in tables}, version - 1
+        while at >= since:
+            for name, parts in older.items():
+                parts.append(self._table_dir(at, name))
+            at = int(self.versions()[at]["_since"]) - 1
+        joined = {name: fold(name, rows.unionByName(self.spark.read.schema(rows.schema).parquet(*older[name]))) if older[name] else rows
+                  for name, rows in tables.items()}
+        if head is None:
+            joined |= first or {}
+        return self.commit(joined, (meta or {}) | {"_since": since}, version, {} if head is None else {name: head[0] for name in first or {}})
+
     def commit(self, tables: dict[str, DataFrame], meta=None, version: int | None = None,
                unchanged: dict[str, int] | None = None) -> int:
         """Write every table of one step, then publish them with a marker.
