@@ -1,4 +1,5 @@
-"""Customers that providers gain and lose from month to month.
+"""Customers that providers gain and lose from month to month, and how long
+customers stay.
 
 Months are counted by their first day. A subscription is an event where it
 begins to cover months and another where it ends; summed up over a customer's
@@ -15,6 +16,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subledger.functions.pricing import first_month_index_on_or_after, last_month_index_on_or_before
+from subledger.operators.pricing import subscription_plans
+from subledger.schema import AMOUNT
 
 
 def provider_moves(subscriptions: DataFrame, tariffs: DataFrame) -> DataFrame:
@@ -50,3 +53,26 @@ def provider_churn(moves: DataFrame) -> DataFrame:
     return (every.select("sp_id", F.floor(F.col("at") / 12).cast("int").alias("year"), (F.col("at") % 12 + 1).cast("int").alias("month"),
                          F.col("active").cast("long").alias("active"), count("gained"), count("lost"), count("switched"))
             .where("active > 0 or gained > 0 or lost > 0"))
+
+
+def retention_by_cohort(subscriptions: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """Customers by the month of their first subscription, followed through all
+    later months: how many there are, are still subscribed, have come back
+    after a month without, and what they pay.
+
+    Subscriptions are reduced to one row for each customer and month first, so
+    a customer's months fit a window however many subscriptions they have."""
+    low, high = first_month_index_on_or_after("start_date"), last_month_index_on_or_before("end_date")
+    dated = subscriptions.where("customer_id is not null and start_date is not null and end_date is not null").where(low <= high)
+    months = (subscription_plans(dated, tariffs).select("customer_id", F.explode(F.sequence(low, high)).alias("at"), "monthly_charges")
+              .groupBy("customer_id", "at").agg(F.sum("monthly_charges").alias("paid")))
+    own = Window.partitionBy("customer_id")
+    before = F.lag("at").over(own.orderBy("at"))
+    counts = (months.select("at", "paid", F.min("at").over(own).alias("cohort"), (before < F.col("at") - 1).alias("back"))
+              .groupBy("cohort", "at").agg(F.count(F.lit(1)).alias("active"), F.count_if("back").alias("returned"),
+                                           F.sum("paid").cast(AMOUNT).alias("monthly_total")))
+    first_day = lambda c: F.make_date(F.floor(F.col(c) / 12).cast("int"), (F.col(c) % 12 + 1).cast("int"), F.lit(1))
+    # Every customer is active in the cohort's first month.
+    size = F.first("active").over(Window.partitionBy("cohort").orderBy("at"))
+    return counts.select(first_day("cohort").alias("cohort_month"), first_day("at").alias("month"), size.alias("customers"),
+                         "active", "returned", "monthly_total")

@@ -164,3 +164,9 @@ def provider_churn(spark: SparkSession, tables_dir: str) -> DataFrame:
     and how many of the lost went to another provider."""
     t = Tables(spark, tables_dir)
     return churn.provider_churn(materialize(churn.provider_moves(t.subscriptions, t.tariffs), "provider-moves"))
+
+
+def retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Customers who first subscribed in a month, through all later months."""
+    t = Tables(spark, tables_dir)
+    return churn.retention_by_cohort(t.subscriptions, t.tariffs)

@@ -13,10 +13,14 @@ from subledger.sources.tables import Tables
 def encrypt_subscriber_emails(spark: SparkSession, tables_dir: str, key: bytes | str,
                               store_dir: str | None = None) -> DataFrame:
     """Write the subscriber table with an added encrypted_email column (the
-    plaintext column stays) and return customer_id, email, encrypted_email."""
+    plaintext column stays) and return customer_id, email, encrypted_email.
+
+    The column is declared for the stored table, so versions of it that
+    ``store_dir`` already holds read with NULL there and stay as they are."""
     t = Tables(spark, tables_dir)
     store = SnapshotStore(spark, store_dir or new_run_dir(spark, "subscriber_email_encryption"))
-    version = store.commit({"subscribers": encrypt_column(t.subscribers, "email", "encrypted_email", key)})
+    version = store.commit({"subscribers": encrypt_column(t.subscribers, "email", "encrypted_email", key)},
+                           columns={"subscribers": {"encrypted_email": "binary"}})
     return store.read("subscribers", version).select("customer_id", "email", "encrypted_email")
 
 

@@ -16,6 +16,7 @@ import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
 from pyspark.sql.utils import AnalysisException
 
 _MARKER = "_commit"
@@ -70,7 +71,27 @@ class SnapshotStore:
             if head is None:
                 return None
             version = head[0]
-        return self.spark.read.parquet(self._table_dir(version, table))
+        return self._scan(table, [self._table_dir(version, table)])
+
+    def _scan(self, table: str, paths: list[str]) -> DataFrame:
+        """The rows under ``paths`` with every column that the newest version
+        declares for the table: files written before a column was added hold
+        none, and their rows have NULL there."""
+        rows = self.spark.read.parquet(*paths)
+        added = self.latest()[1].get("_columns", {}).get(table, {})
+        missing = [f"`{name}` {dtype}" for name, dtype in added.items() if name not in rows.columns]
+        if not missing:
+            return rows
+        schema = rows.schema
+        for field in T.StructType.fromDDL(", ".join(missing)):
+            schema = schema.add(field)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def add_column(self, table: str, name: str, dtype: str) -> int:
+        """A version in which ``table`` has one more column, NULL on every row.
+        All tables are linked, so nothing stored is written again."""
+        head, meta = self.latest()
+        return self.commit({}, unchanged={t: head for t in (*meta["_tables"], *meta.get("_links", {}))}, columns={table: {name: dtype}})
 
     def read_all(self, table: str) -> DataFrame | None:
         """The union of ``table`` over every committed version (for tables
@@ -78,7 +99,7 @@ class SnapshotStore:
         committed are not read."""
         paths = [self._table_dir(v, table) for v, meta in sorted(self.versions().items())
                  if table not in meta.get("_links", {})]
-        return self.spark.read.parquet(*paths) if paths else None
+        return self._scan(table, paths) if paths else None
 
     def appended(self, table: str) -> DataFrame | None:
         """The union of ``table`` over the versions that ``append`` wrote and
@@ -113,7 +134,7 @@ class SnapshotStore:
         return self.commit(joined, (meta or {}) | {"_since": since}, version, {} if head is None else {name: head[0] for name in first or {}})
 
     def commit(self, tables: dict[str, DataFrame], meta=None, version: int | None = None,
-               unchanged: dict[str, int] | None = None) -> int:
+               unchanged: dict[str, int] | None = None, columns: dict[str, dict[str, str]] | None = None) -> int:
         """Write every table of one step, then publish them with a marker.
 
         A table may be given as a function of a reader of the tables written
@@ -122,7 +143,9 @@ class SnapshotStore:
         receives that reader and returns the dict (for figures known only
         after the write, such as the highest id issued). ``unchanged`` maps
         tables that this step leaves as they were to the version holding
-        them; they are linked, not rewritten. Returns the version number.
+        them; they are linked, not rewritten. ``columns`` declares columns
+        that tables have from now on, with their types; rows of earlier
+        versions then read as NULL there. Returns the version number.
         Committing a version that already has a marker is refused, so a
         replayed step can never publish twice.
         """
@@ -145,6 +168,12 @@ class SnapshotStore:
             meta = meta(written)
         meta = dict(meta or {})
         meta["_attempt"] = attempt
+        meta["_tables"] = list(tables)
+        declared = dict(self.latest()[1].get("_columns", {})) if self.versions() else {}
+        for table, added in (columns or {}).items():
+            declared[table] = declared.get(table, {}) | added
+        if declared:
+            meta["_columns"] = declared
         if unchanged:
             versions = self.versions()
             meta["_links"] = {t: int(versions.get(v, {}).get("_links", {}).get(t, v)) for t, v in unchanged.items()}
