@@ -118,6 +118,12 @@ class ChangeTable:
         untouched = base.join(first, self.key, "left_semi").join(before, self.key, "left_anti").select(self.key, *self.image)
         return untouched.unionByName(before.where("present").select(self.key, "image.*")), new
 
+    def _settled(self, table: str, key: str) -> DataFrame:
+        """The newest rows of a table by ``key``; a version that took in all
+        others holds no older ones."""
+        rows = self._started().appended(table)
+        return rows if self.store.latest()[1]["_since"] == 0 else _newest(rows, key)
+
     def _started(self) -> SnapshotStore:
         if self.store.latest() is None:
             self.apply(self.spark.createDataFrame([], CHANGE_FEED.struct))
@@ -126,33 +132,43 @@ class ChangeTable:
     def current(self) -> DataFrame:
         """The table after every change consumed so far."""
         store = self._started()
-        rows = _newest(store.appended("rows"), self.key)
+        rows = self._settled("rows", self.key)
         return (store.read("base").join(rows, self.key, "left_anti").select(*self.columns)
                 .unionByName(rows.where("present").select(self.key, "image.*").select(*self.columns)))
 
     def _number_days(self) -> None:
         """Number the audit rows of the days that changed since the last call."""
-        head, done = self._started().latest()[0], self.trail.latest()
+        head, done = self.store.latest()[0], self.trail.latest()
         upto = -1 if done is None else done[1]["upto"]
         if upto == head:
             return
         day = F.col("changed_at").cast("date")
-        changes = self.store.appended("changes").withColumn("day", day)
-        touched = materialize(changes.where(F.col("version") > upto).select("day").distinct(), "audit-days")
-        applied = applied_changes(_newest(changes.join(F.broadcast(touched), "day"), "change_id"), self.key)
+        changes = self._settled("changes", "change_id")
+        if done is not None:
+            touched = materialize(self.store.appended("changes").where(F.col("version") > upto).select(day.alias("day")).distinct(), "audit-days")
+            changes = changes.join(F.broadcast(touched), day == touched["day"], "left_semi")
+        applied = applied_changes(changes, self.key)
         numbered = assign_identity(applied.withColumn("day", day), ["changed_at", "change_id"], "__n", 1)
         days = numbered.groupBy("day").agg(F.min("__n").alias("__first"), F.count(F.lit(1)).alias("n"))
+        # A day may have lost its last row.
+        counts = days if done is None else touched.join(days, "day", "left")
         version = F.lit(0 if done is None else done[0] + 1).alias("version")
         rows = numbered.join(F.broadcast(days.drop("n")), "day").withColumn("position", F.col("__n") - F.col("__first"))
-        tables = {"days": touched.join(days, "day", "left").select("day", F.coalesce("n", F.lit(0)).cast("long").alias("n"), version),
+        tables = {"days": counts.select("day", F.coalesce("n", F.lit(0)).cast("long").alias("n"), version),
                   "rows": rows.drop("__n", "__first").select("*", version)}
         self.trail.append(tables, lambda name, rows: _last_written(rows), {"upto": head})
 
     def audit(self) -> DataFrame:
-        """Audit rows of every applied change, numbered from 1 in order."""
-        self._number_days()
-        days = _last_written(self.trail.appended("days"))
-        before = F.sum("n").over(Window.orderBy("day")) - F.col("n")
-        rows = self.trail.appended("rows").join(F.broadcast(days.select("day", "version", before.alias("__before"))), ["day", "version"])
-        return rows.select((F.col("__before") + F.col("position") + 1).cast("bigint").alias(self.audit_id), self.key, *self.image, "action",
-                           F.col("changed_at").alias("action_date"), "change_id")
+        """Audit rows of every applied change, numbered from 1 in order. After
+        a single step there are no earlier numbers to keep, so none are stored."""
+        if self._started().latest()[0] == 0:
+            applied = applied_changes(self.store.appended("changes"), self.key)
+            rows = assign_identity(applied, ["changed_at", "change_id"], self.audit_id, 1)
+        else:
+            self._number_days()
+            days = _last_written(self.trail.appended("days"))
+            before = F.sum("n").over(Window.orderBy("day")) - F.col("n")
+            rows = self.trail.appended("rows").join(
+                F.broadcast(days.select("day", "version", before.alias("__before"))), ["day", "version"]).withColumn(
+                self.audit_id, (F.col("__before") + F.col("position") + 1).cast("bigint"))
+        return rows.select(self.audit_id, self.key, *self.image, "action", F.col("changed_at").alias("action_date"), "change_id")

@@ -41,7 +41,9 @@ def test_a_late_change_numbers_only_its_day(spark, data_root):
     # Each key of this feed changes once, so a late change judges no other one again.
     single = t.change_feed.where("entity = 'subscription'").dropDuplicates(["cust_plan_id"])
     late = single.orderBy("changed_at").limit(1).collect()[0]
-    table.apply(single.where(f"change_id != {late.change_id}"))
+    rest = single.where(f"change_id != {late.change_id}")
+    table.apply(rest.where("change_id % 2 = 0"))
+    table.apply(rest)
     before = table.audit().count()
     table.apply(single)
     table.audit()
