@@ -19,8 +19,12 @@ def valid(kind, found):
     return kind == "email" or 9 <= len(digits) <= 15
 
 
+# Without this character the pattern can't match, and trying takes long.
+HOLDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
+
+
 def plain_spans(text):
-    return [(k, m.start(), m.end()) for k, p in PLAIN.items() for m in re.finditer(p, text or "") if valid(k, m[0])]
+    return [(k, m.start(), m.end()) for k, p in PLAIN.items() if HOLDS[k] in (text or "") for m in re.finditer(p, text or "") if valid(k, m[0])]
 
 
 def made_up_texts():
@@ -43,6 +47,14 @@ def test_base_spans_equal_plain_search(spark):
     assert "2321bac4d15ec8f90433955bf9d3cf61da5bdd1e" in more and not any("12-13-14" == m for m in more)
 
 
+def test_text_with_very_many_matches(spark):
+    text = "é a@b.example, 1.2.3.4 x " * 20_000
+    df = spark.createDataFrame([(1, text), (1, text)], "doc_id long, text string")
+    got = find_personal_data(df).collect()
+    assert len(got) == 2 and all([tuple(s) for s in r.base] == plain_spans(text) for r in got)
+    assert [r.text for r in redact(df).collect()] == ["é [EMAIL], [IP] x " * 20_000] * 2
+
+
 def test_redaction(spark):
     df = spark.createDataFrame([(1, "é a@b.example, +1 (743) 555-3824.", 5), (2, None, 5), (3, "plain", 5)], "doc_id long, text string, n long")
     assert [tuple(r) for r in redact(df).orderBy("doc_id").collect()] == [(1, "é [EMAIL], [PHONE].", 5), (2, None, 5), (3, "plain", 5)]
