@@ -2,10 +2,12 @@
 
 Two sets with a Jaccard similarity of at least ``t`` differ in at most
 (1 - t) / (1 + t) of their summed sizes. Sizes are cut into bands; for each
-band, and for each border between two, the hash domain is cut into more
-parts than two joinable sets can differ in, so at least one part holds the
-same shingles in both. The sum of a part's shingles is the signature, and
-documents that share a signature are candidates.
+band, and for each border between two, the hash domain is cut into groups of
+three parts, more than half as many groups as shingles that two joinable sets
+can differ in. So in at least one group they differ by at most one shingle,
+and two of its parts hold the same shingles in both. Every two parts of a
+group give a signature, the sum of their shingles, and documents that share a
+signature are candidates.
 
 Documents with equal sets count as one. Within a signature every set is
 first compared with the smallest one and with the one before it; after those
@@ -36,8 +38,7 @@ from subledger.sources.interim import materialize
 
 
 # Least and most bits of the sketch that travels with each set into its
-# signatures, and how many sets of one signature a task compares with all the
-# others.
+# signatures, and how many sets of one signature make a block.
 SHORT_BITS = 2048, 16384
 COMPARED_AT_ONCE = 4096
 HELD_PAIRS = 1_000_000
@@ -59,19 +60,23 @@ def _size_groups(n: int, t: float) -> list[tuple[int, int]]:
 def signatures(own: np.ndarray, t: float) -> np.ndarray:
     """Signatures of one set, given as sorted distinct 64-bit hashes.
 
-    Parts without shingles give no signature as long as a joinable partner
-    must agree in another part too; sets with so many empty parts that this
-    isn't certain give those as well."""
+    Two parts without shingles give no signature as long as a joinable partner
+    must agree in others too; sets with so many empty parts that this isn't
+    certain give those as well."""
     out = []
     total = np.concatenate([[np.uint64(0)], np.cumsum(mix(own + np.uint64(77)))])
     for group, most in _size_groups(len(own), t):
-        parts = most + 1 + most // 8
-        edges = (np.arange(parts + 1, dtype=np.float64) * (2.0 ** 64 / parts))
-        cut = np.searchsorted(own, edges[1:-1].astype(np.uint64))
-        cut = np.concatenate([[0], cut, [len(own)]])
-        filled = np.diff(cut) > 0
-        sums = mix(total[cut[1:]] - total[cut[:-1]] + mix(np.arange(parts, dtype=np.uint64) + np.uint64(group << 32)))
-        out.append(sums if filled.sum() <= most else sums[filled])
+        groups = (most + most // 8) // 2 + 1
+        edges = np.arange(3 * groups + 1, dtype=np.float64) * (2.0 ** 64 / (3 * groups))
+        cut = np.concatenate([[0], np.searchsorted(own, edges[1:-1].astype(np.uint64)), [len(own)]])
+        sums = (total[cut[1:]] - total[cut[:-1]]).reshape(-1, 3)
+        filled = (np.diff(cut) > 0).reshape(-1, 3)
+        # The sum of two parts, named after the third.
+        pairs = mix(sums.sum(axis=1, keepdims=True) - sums + mix(np.arange(3 * groups, dtype=np.uint64) + np.uint64(group << 32)).reshape(-1, 3))
+        some = filled.sum(axis=1, keepdims=True) > filled
+        # So many shingles must differ before no two filled parts, or a filled and an empty one, agree.
+        certain = np.minimum(filled.sum(axis=1), 2).sum() > most
+        out.append(pairs[some] if certain else pairs.ravel())
     return np.concatenate(out)
 
 
@@ -154,13 +159,14 @@ def _may_join(a: str, b: str, t: float) -> Column:
 
 def _across(t: float):
     """Pairs of sets in one signature and different components that their
-    sizes and short sketches allow; each part takes its share of the sets
-    and compares them with all. Two sets often share many signatures, so a
-    task holds pairs back to tell each once."""
+    sizes and short sketches allow. The sets of a signature lie in blocks, and
+    each two blocks are compared by themselves. Two sets often share many
+    signatures, so a task holds pairs back to tell each once."""
     def run(batches):
         held = np.zeros((0, 2), np.int64)
-        for rows in runs(batches, ["signature", "part"]):
-            part, parts = rows.column("part")[0].as_py(), rows.column("parts")[0].as_py()
+        for rows in runs(batches, ["signature", "low", "high"]):
+            low, high = (rows.column(c)[0].as_py() for c in ("low", "high"))
+            block = rows.column("block").to_numpy()
             ids, component, n = (rows.column(c).to_numpy() for c in ("set_id", "component", "n"))
             sketches = rows.column("short").combine_chunks()
             length, flat = sketches.value_lengths().to_numpy(), sketches.flatten().to_numpy().view(np.uint64)
@@ -169,13 +175,16 @@ def _across(t: float):
             for k in np.unique(length):
                 own = np.flatnonzero(length == k)
                 bits[own] = np.bitwise_xor.reduce(flat[start[own][:, None] + np.arange(k)].reshape(len(own), -1, width), axis=1)
-            mine = np.arange(part, len(n), parts)
-            for at in range(0, len(mine), step := max(1, 2_000_000 // (len(n) * width))):
+            mine, j = np.flatnonzero(block == low), np.flatnonzero(block == high)
+            for at in range(0, len(mine), step := max(1, 2_000_000 // (max(1, len(j)) * width))):
                 i = mine[at:at + step, None]
-                apart = np.bitwise_count(bits[i] ^ bits[None]).sum(axis=2, dtype=np.int64)
-                left, right = np.nonzero((component[i] < component) & (apart <= (1 - t) / (1 + t) * (n[i] + n) + 1e-6)
-                                         & (np.minimum(n[i], n) >= t * np.maximum(n[i], n) - 1e-6))
-                held = np.concatenate([held, np.stack([ids[i[left, 0]], ids[right]], axis=1)])
+                apart = np.bitwise_count(bits[i] ^ bits[j][None]).sum(axis=2, dtype=np.int64)
+                other = component[i] < component[j] if low == high else component[i] != component[j]
+                left, right = np.nonzero(other & (apart <= (1 - t) / (1 + t) * (n[i] + n[j]) + 1e-6)
+                                         & (np.minimum(n[i], n[j]) >= t * np.maximum(n[i], n[j]) - 1e-6))
+                left, right = i[left, 0], j[right]
+                left, right = np.where(component[left] < component[right], (left, right), (right, left))
+                held = np.concatenate([held, np.stack([ids[left], ids[right]], axis=1)])
                 if len(held) > HELD_PAIRS:
                     held = _distinct(held)
                     if len(held) > HELD_PAIRS // 2:
@@ -244,8 +253,9 @@ def shingle_components(documents: DataFrame, size: int = 5, percent: int = 80) -
              .where("low != high").groupBy("sets", "all_sets").agg(F.min("signature").alias("signature"))
              .withColumn("parts", F.ceil(F.col("sets") / COMPARED_AT_ONCE).cast("long")))
     rest = (members.join(open_.select("signature", "parts"), "signature").join(classes.select("set_id", "n", "short"), "set_id")
-            .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-            .repartition("signature", "part").sortWithinPartitions("signature", "part", "set_id"))
+            .withColumn("block", F.pmod("set_id", "parts")).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+            .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")}).drop("other", "parts")
+            .repartition("signature", "low", "high").sortWithinPartitions("signature", "low", "high", "set_id"))
     across = materialize(rest.mapInArrow(_across(t), "a long, b long").distinct(), "shingle-pairs")
     second = _verified(allowed(across), classes, documents, size, percent)
     names = classes.select("set_id", F.col("doc_id").alias("least_id"))

@@ -4,6 +4,7 @@ import re
 
 import numpy as np
 
+from subledger.llm import shingle_join
 from subledger.llm.shingle_join import shingle_components, signatures
 from tests.test_components import expected
 
@@ -25,6 +26,13 @@ def test_equals_all_pairs(spark, made_up_texts):
     assert got == {i: (len(s), root.get(i, i)) for i, s in enumerate(sets)}
 
 
+def test_blocks_of_a_signature_give_the_same_groups(spark, made_up_texts, monkeypatch):
+    df = spark.createDataFrame(list(enumerate(made_up_texts)), "doc_id long, text string")
+    whole = sorted(map(tuple, shingle_components(df).collect()))
+    monkeypatch.setattr(shingle_join, "COMPARED_AT_ONCE", 2)
+    assert sorted(map(tuple, shingle_components(df).collect())) == whole
+
+
 def test_joinable_sets_always_share_a_signature():
     rng = np.random.default_rng(0)
     for _ in range(3000):
