@@ -16,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from subledger.schema import CHANGE_FEED
 from subledger.sources.change_table import ChangeTable
 
+# Files that a batch takes in, by their summed size: each batch has a fixed
+# cost, so their number follows the data and not how many files hold it.
+BATCH_BYTES = 512 * 1024 ** 2
+
 
 class ChangeStreamState:
     """foreachBatch target and reader of the stream's tables."""
@@ -38,16 +42,16 @@ class ChangeStreamState:
         return self.tables[entity].audit()
 
 
-def read_feed_stream(spark: SparkSession, feed_path: str, files_per_batch: int = 1) -> DataFrame:
+def read_feed_stream(spark: SparkSession, feed_path: str, batch_bytes: int = BATCH_BYTES) -> DataFrame:
     """The change feed as a stream of Parquet files, oldest first."""
-    return (spark.readStream.schema(CHANGE_FEED.struct).option("maxFilesPerTrigger", files_per_batch)
+    return (spark.readStream.schema(CHANGE_FEED.struct).option("maxBytesPerTrigger", batch_bytes)
             .parquet(feed_path))
 
 
 def run_change_stream(spark: SparkSession, feed_path: str, state: ChangeStreamState,
-                      checkpoint_dir: str, files_per_batch: int = 1) -> ChangeStreamState:
+                      checkpoint_dir: str, batch_bytes: int = BATCH_BYTES) -> ChangeStreamState:
     """Process everything available now, then stop."""
-    query = (read_feed_stream(spark, feed_path, files_per_batch).writeStream
+    query = (read_feed_stream(spark, feed_path, batch_bytes).writeStream
              .foreachBatch(state).option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True).start())
     query.awaitTermination()

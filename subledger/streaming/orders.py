@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from subledger.functions.pricing import order_amount
 from subledger.schema import AMOUNT, DEVICE_ORDERS
 from subledger.sources.store import SnapshotStore
+from subledger.streaming.changes import BATCH_BYTES
 
 ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
@@ -36,17 +37,19 @@ def order_revenue_stream(orders: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def run_order_revenue_stream(spark: SparkSession, orders_path: str, devices: DataFrame, state_dir: str,
-                             files_per_batch: int = 1) -> SnapshotStore:
+                             batch_bytes: int = BATCH_BYTES) -> SnapshotStore:
     """Process all available order files, then stop; the store's newest
     version holds the running totals."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Counting the stored rows would look up every order_id once more.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
     store = SnapshotStore(spark, f"{state_dir.rstrip('/')}/revenue")
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         if not store.has_version(batch_id):
             store.commit({"revenue": batch}, version=batch_id)
 
-    orders = (spark.readStream.schema(DEVICE_ORDERS.struct).option("maxFilesPerTrigger", files_per_batch)
+    orders = (spark.readStream.schema(DEVICE_ORDERS.struct).option("maxBytesPerTrigger", batch_bytes)
               .parquet(orders_path))
     query = (order_revenue_stream(orders, devices).writeStream.outputMode("complete")
              .foreachBatch(publish).option("checkpointLocation", f"{state_dir.rstrip('/')}/checkpoint")

@@ -42,10 +42,10 @@ def test_change_stream_with_restart_matches_batch(spark, data_root, feed_files):
     bases = {"subscriber": t.subscribers, "subscription": t.subscriptions}
     # First run sees three of the five files, then stops.
     first = ChangeStreamState(spark, f"{root}/state", bases)
-    run_change_stream(spark, f"{feed_files}/part0[0-2]", first, f"{root}/checkpoint")
+    run_change_stream(spark, f"{feed_files}/part0[0-2]", first, f"{root}/checkpoint", batch_bytes=1)
     # A new process resumes from the same checkpoint and state, now with all files.
     second = ChangeStreamState(spark, f"{root}/state", bases)
-    run_change_stream(spark, f"{feed_files}/part*", second, f"{root}/checkpoint")
+    run_change_stream(spark, f"{feed_files}/part*", second, f"{root}/checkpoint", batch_bytes=1)
 
     con = duck(tables)
     only_ours, only_sql, n, m = diff(second.current("subscriber"), con, sql_for("subscriber_change_ingest"))
@@ -111,8 +111,15 @@ def test_order_stream_counts_redelivered_orders_once(spark, data_root):
     # Redeliver a slice of the first file's orders in a later file.
     spark.read.parquet(f"{folder}/part00").limit(500).coalesce(1).write.parquet(f"{folder}/part09")
     root = tempfile.mkdtemp(prefix="ostream-")
-    run_order_revenue_stream(spark, f"{folder}/part0[0-1]", t.devices, root)
-    store = run_order_revenue_stream(spark, f"{folder}/part*", t.devices, root)
+    run_order_revenue_stream(spark, f"{folder}/part0[0-1]", t.devices, root, batch_bytes=1)
+    store = run_order_revenue_stream(spark, f"{folder}/part*", t.devices, root, batch_bytes=1)
     got = store.read("revenue").select("sp_id", "year", "month", "orders", "units", "revenue")
     only_ours, only_sql, n, m = diff(got, duck(tables), sql_for("device_order_stream_revenue"))
     assert not only_ours and not only_sql, (n, m, only_ours, only_sql)
+
+
+def test_order_stream_takes_small_files_together(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    folder, root = tempfile.mkdtemp(prefix="orders-"), tempfile.mkdtemp(prefix="ostream-")
+    split_into_files(t.device_orders, "order_id", 4, folder)
+    assert run_order_revenue_stream(spark, f"{folder}/part*", t.devices, root).latest()[0] == 0
