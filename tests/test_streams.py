@@ -123,3 +123,12 @@ def test_order_stream_takes_small_files_together(spark, data_root):
     folder, root = tempfile.mkdtemp(prefix="orders-"), tempfile.mkdtemp(prefix="ostream-")
     split_into_files(t.device_orders, "order_id", 4, folder)
     assert run_order_revenue_stream(spark, f"{folder}/part*", t.devices, root).latest()[0] == 0
+
+
+def test_change_stream_takes_small_files_together(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    folder, root = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="stream-")
+    split_into_files(t.change_feed, "change_id", 4, folder)
+    state = ChangeStreamState(spark, f"{root}/state", {"subscriber": t.subscribers, "subscription": t.subscriptions})
+    run_change_stream(spark, f"{folder}/part*", state, f"{root}/checkpoint")
+    assert [table.store.latest()[0] for table in state.tables.values()] == [0, 0]
