@@ -7,11 +7,14 @@ strict write refuses a batch whose report is not empty.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from subledger.functions.pricing import CYCLE_MONTHS, normalized_cycle
 from subledger.functions.text import email_ok
+from subledger.operators.joins import unknown_references
 from subledger.schema import TABLES
 
 # Columns that must not be NULL, per table.
@@ -65,10 +68,13 @@ def check_not_null(df: DataFrame, table: str, columns) -> DataFrame:
 
 
 def check_primary_key(df: DataFrame, table: str) -> DataFrame:
+    """Keys on several rows. Nearly all keys differ, so they are sorted, which
+    takes less memory than a hash table of them and can spill."""
     key = TABLES[table].key
-    return (df.groupBy(key).agg(F.count(F.lit(1)).alias("n")).where((F.col("n") > 1) & F.col(key).isNotNull())
+    before = F.lag(key).over(Window.partitionBy(key).orderBy(key))
+    return (df.select(key).where(F.col(key).isNotNull()).withColumn("__before", before).where("__before is not null")
             .select(F.lit(table).alias("table_name"), F.lit("duplicate_key").alias("rule"),
-                    F.col(key).cast("bigint").alias("row_key")))
+                    F.col(key).cast("bigint").alias("row_key")).distinct())
 
 
 def check_foreign_key(child: DataFrame, table: str, column: str, parent: DataFrame, parent_column: str) -> DataFrame:
@@ -82,21 +88,18 @@ def check_foreign_key(child: DataFrame, table: str, column: str, parent: DataFra
 
 
 def check_foreign_keys(tables: dict[str, DataFrame]) -> list[DataFrame]:
-    """Every reference check, one anti-join per parent table: the non-null
-    references of all children of a parent are unioned first, so the
-    parent's keys are shuffled once however many tables refer to it."""
+    """Every reference check. The distinct references to a parent, of all its
+    children together, are looked up once; the children's rows are then met
+    only with the few references that name no row, so they are neither sorted
+    nor shuffled as long as those are few."""
     out = []
     for parent, parent_column in dict.fromkeys((p, pc) for _, _, p, pc in FOREIGN_KEYS):
-        refs = None
-        for table, column, p, pc in FOREIGN_KEYS:
-            if (p, pc) != (parent, parent_column):
-                continue
-            part = tables[table].where(F.col(column).isNotNull()).select(
-                F.lit(table).alias("table_name"), F.lit(f"fk:{column}").alias("rule"),
-                F.col(TABLES[table].key).cast("bigint").alias("row_key"), F.col(column).alias("__ref"))
-            refs = part if refs is None else refs.unionByName(part)
-        keys = tables[parent].select(F.col(parent_column).alias("__ref"))
-        out.append(refs.join(keys, "__ref", "left_anti").select("table_name", "rule", "row_key"))
+        children = [(table, column) for table, column, p, pc in FOREIGN_KEYS if (p, pc) == (parent, parent_column)]
+        refs = reduce(DataFrame.union, [tables[t].select(c) for t, c in children])
+        unknown = unknown_references(refs, tables[parent].select(parent_column))
+        for table, column in children:
+            lost = tables[table].join(unknown, F.col(column) == F.col("__ref"), "left_semi")
+            out.append(_violations(lost, table, f"fk:{column}", F.lit(True)))
     return out
 
 

@@ -36,3 +36,10 @@ def test_email_rule_examples(spark):
 def test_strict_write_refuses_dirty_tables(spark, data_root):
     with pytest.raises(integrity.IntegrityError):
         strict_write(spark, f"{data_root}/sf0.01", tempfile.mkdtemp(prefix="strict-"))
+
+
+def test_repeated_keys_are_found_without_a_hash_table_of_all_keys(spark):
+    plans = spark.createDataFrame([(1,), (2,), (2,), (2,), (None,), (None,)], "plan_id long")
+    found = integrity.check_primary_key(plans, "tariffs")
+    assert [tuple(r) for r in found.collect()] == [("tariffs", "duplicate_key", 2)]
+    assert "count(" not in found._jdf.queryExecution().toString()
