@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from subledger.operators import integrity
+from subledger.operators.joins import unknown_references
 from subledger.plans.quality import strict_write
 from subledger.sources.tables import Tables
 
@@ -43,3 +44,12 @@ def test_repeated_keys_are_found_without_a_hash_table_of_all_keys(spark):
     found = integrity.check_primary_key(plans, "tariffs")
     assert [tuple(r) for r in found.collect()] == [("tariffs", "duplicate_key", 2)]
     assert "count(" not in found._jdf.queryExecution().toString()
+
+
+def test_rows_meet_only_the_references_that_name_no_row(spark):
+    rows = spark.createDataFrame([(1,), (7,), (7,), (None,)], "customer_id long")
+    keys = spark.range(5).union(spark.range(5))
+    unknown = unknown_references(rows, keys)
+    assert [r[0] for r in unknown.collect()] == [7]
+    plan = rows.join(unknown, F.col("customer_id") == F.col("__ref"), "left")._jdf.queryExecution().toString()
+    assert "BroadcastHashJoin" in plan
