@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from subledger.functions.pricing import month_boundaries, month_index, services_included
@@ -68,7 +68,7 @@ def statement_totals(customers: DataFrame, plan_lines: DataFrame, order_lines: D
 
 
 REQUEST = ("request_id", "customer_id", "from_date", "to_date")
-BUCKET_DAYS = 31
+BUCKET_DAYS = 92
 
 
 def _bucket(day: str) -> Column:
@@ -92,25 +92,41 @@ def _of_requesting_customers(rows: DataFrame, requests: DataFrame, start: str, e
 
 
 def requested_plan_lines(requests: DataFrame, subscriptions: DataFrame, tariffs: DataFrame) -> DataFrame:
-    """Plan lines as in ``statement_plan_lines``, for requests that each name
-    a customer and a period. A customer may ask for several periods.
+    """Plan lines as in ``statement_plan_lines``, for distinct requests that
+    each name a customer and a period. A customer may ask for several periods.
 
     Requests and subscriptions meet in time buckets, so a customer with very
     many of both is spread over tasks. The one that begins later lies in a
     single bucket, the other one in all buckets that it covers, and so each
-    pair meets once: either the subscription begins in the period, or it is
-    running when the period begins."""
+    pair meets once: either the subscription begins after the period does, or
+    it is running when the period begins.
+
+    Subscriptions alike in their terms may be clipped to the same line. Which
+    of them gives it is told by the end of an earlier one, noted before the
+    join, so the lines, far more than the subscriptions, are not shuffled to
+    drop repeated ones. There is one row for each pair of dates at most, which
+    bounds the rows that a window sorts."""
     plans = subscription_plans(_of_requesting_customers(
         subscriptions.select("customer_id", "plan_id", "start_date", "end_date"), requests, "start_date", "end_date"), tariffs)
+    alike = ["customer_id", "plan_sp_id", "price", "cycle", "has_wifi", "has_tv", "has_mobile", "monthly_charges"]
     on = ["customer_id", "bucket"]
-    begins = (requests.select("*", _buckets("from_date", "to_date")).join(plans.select("*", _bucket("start_date")), on)
-              .where("start_date BETWEEN from_date AND to_date AND end_date >= from_date"))
-    runs = (requests.select("*", _bucket("from_date")).join(plans.select("*", _buckets("start_date", "end_date")), on)
-            .where("start_date < from_date AND from_date <= end_date AND start_date <= to_date"))
+    # Of those with one start, the first to outlast the period.
+    starting = plans.select(*alike, "start_date", "end_date").distinct().withColumn(
+        "__earlier", F.lag("end_date").over(Window.partitionBy(*alike, "start_date").orderBy("end_date")))
+    begins = (requests.select("*", _buckets("from_date", "to_date")).join(starting.select("*", _bucket("start_date")), on)
+              .where("from_date < start_date AND start_date <= to_date AND end_date >= from_date")
+              .where("end_date < to_date OR __earlier IS NULL OR __earlier < to_date"))
+    # Of those with one end, the longest; of those that span the period, the first to start.
+    before = Window.partitionBy(*alike).orderBy("start_date", F.desc("end_date")).rowsBetween(Window.unboundedPreceding, -1)
+    running = plans.groupBy(*alike, "end_date").agg(F.min("start_date").alias("start_date")).withColumn(
+        "__earlier", F.max("end_date").over(before))
+    runs = (requests.select("*", _bucket("from_date")).join(running.select("*", _buckets("start_date", "end_date")), on)
+            .where("start_date <= from_date AND from_date <= end_date AND start_date <= to_date")
+            .where("end_date < to_date OR __earlier IS NULL OR __earlier < greatest(from_date, to_date)"))
     return begins.unionByName(runs).select(
         *REQUEST, F.col("plan_sp_id").alias("sp_id"), F.greatest("start_date", "from_date").alias("start_date"),
         F.least("end_date", "to_date").alias("end_date"), F.col("price").alias("plan_price"),
-        F.col("cycle").alias("plan_cycle"), "has_wifi", "has_tv", "has_mobile", "monthly_charges").distinct()
+        F.col("cycle").alias("plan_cycle"), "has_wifi", "has_tv", "has_mobile", "monthly_charges")
 
 
 def requested_order_lines(requests: DataFrame, device_orders: DataFrame, devices: DataFrame) -> DataFrame:
