@@ -6,7 +6,11 @@ document to the one before it that has the same seed: links grow with the
 documents, not with the square of those that share a line. Where all seeds
 of ``least_words`` words recur elsewhere, the whole stretch is linked in the
 same way, so a passage is found though its parts recur alone, or though it
-repeats one line or word. The matches of
+repeats one line or word. Seeds outside the passages found so far are then
+looked up in all documents before, not only the last: two seeds that lie some
+way apart, at most twice ``least_words``, are joined as one, so a common line
+alone joins nothing. Only where many documents share two such seeds, but no
+passage, do these links grow with the square of their number. The matches of
 two documents are chained in the order of both, at a cost for gaps; a
 Fenwick tree gives the best chain that a match can extend. The words under a
 chain are then aligned, and what stays similar over ``least_words`` is a
@@ -15,7 +19,8 @@ passage.
 Seeds are range-partitioned by seed and document, so a line that a third of
 all documents hold is spread over many tasks. Defined results: null and
 empty texts have no passages; rows that repeat a doc_id count as one
-document; a passage that a document repeats is found at its first place.
+document; a passage that a document repeats is found at its first place; a
+passage that several earlier documents hold is reported with one of them at least.
 """
 
 from __future__ import annotations
@@ -27,7 +32,7 @@ from pyspark.sql import functions as F
 
 from subledger.llm.alignment import align
 from subledger.llm.runs import runs
-from subledger.llm.words import Words, pieces, shingles, words
+from subledger.llm.words import Words, mix, pieces, shingles, words
 from subledger.sources.interim import materialize
 
 SEED_WORDS = 6
@@ -94,11 +99,13 @@ def _stretches(least_words: int):
 def _before(batches):
     """Link the places of each seed in a document, in turn, to its places in
     the document before it. The first places of the first and the last
-    document of a partition come out once more, with ``edge`` set, to be linked across partitions."""
-    def batch_of(seed, doc, at, other, other_at, edge):
+    document of a partition come out once more, with ``edge`` set, to be linked across partitions.
+    ``more`` says that documents further back may hold the seed too."""
+    def batch_of(seed, doc, at, other, other_at, more, edge):
         return pa.RecordBatch.from_arrays(
             [pa.array(seed, pa.int64()), pa.array(doc, pa.int64()), pa.array(at, pa.int32()), pa.array(other, pa.int64()),
-             pa.array(other_at, pa.int32()), pa.array(np.full(len(seed), edge))], ["seed", "doc_id", "at", "other_id", "other_at", "edge"])
+             pa.array(other_at, pa.int32()), pa.array(more), pa.array(np.full(len(seed), edge))],
+            ["seed", "doc_id", "at", "other_id", "other_at", "more", "edge"])
 
     def link(rows, skip):
         """Links of the rows from ``skip`` on, and where each document begins."""
@@ -108,7 +115,9 @@ def _before(batches):
         other = np.arange(len(seed)) - start[group] + start[np.maximum(group - 1, 0)]
         linked = np.flatnonzero((group > 0) & (other < start[group]) & (seed[np.minimum(other, len(seed) - 1)] == seed))
         linked = linked[linked >= skip]
-        return batch_of(seed[linked], doc[linked], at[linked], doc[other[linked]], at[other[linked]], False), start
+        # What lies before the first document here is in another partition.
+        more = (group[linked] < 2) | (seed[start[np.maximum(group[linked] - 2, 0)]] == seed[linked])
+        return batch_of(seed[linked], doc[linked], at[linked], doc[other[linked]], at[other[linked]], more, False), start
 
     held, done, last = None, 0, None
     for batch in batches:
@@ -116,31 +125,92 @@ def _before(batches):
             continue
         rows = [batch.column(c).to_numpy() for c in ("seed", "doc_id", "at")]
         if last is None:
-            yield batch_of(*(x[:1] for x in rows), [None], [None], True)
+            yield batch_of(*(x[:1] for x in rows), [None], [None], [True], True)
         held = rows if held is None else [np.concatenate(x) for x in zip(held, rows)]
         out, start = link(held, done)
         yield out
         last = [x[start[-1]:start[-1] + 1] for x in held]
-        # The last document may go on in the next batch; it needs the one before it.
-        keep = start[-2] if len(start) > 1 else 0
+        # The last document may go on in the next batch; it needs the two before it.
+        keep = start[-3] if len(start) > 2 else 0
         done, held = len(held[0]) - keep, [x[keep:] for x in held]
     if last is not None:
-        yield batch_of(*last, [None], [None], True)
+        yield batch_of(*last, [None], [None], [True], True)
 
 
 def _linked(rows: DataFrame, job: str) -> DataFrame:
-    """seed, doc_id, at, other_id, other_at: each seed with the document before."""
+    """seed, doc_id, at, other_id, other_at, more: each seed with the document before."""
     parts = max(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
     linked = materialize(
         rows.repartitionByRange(parts, "seed", "doc_id").sortWithinPartitions("seed", "doc_id", "at")
-        .mapInArrow(_before, "seed long, doc_id long, at int, other_id long, other_at int, edge boolean"), job)
+        .mapInArrow(_before, "seed long, doc_id long, at int, other_id long, other_at int, more boolean, edge boolean"), job)
     # Two rows for each partition.
     edge = Window.orderBy("seed", "doc_id", "at")
     across = linked.where("edge").select("seed", "doc_id", "at", *[
-        F.when(F.lag("seed").over(edge) == F.col("seed"), F.lag(c).over(edge)).alias(f"other_{n}") for c, n in (("doc_id", "id"), ("at", "at"))])
+        F.when(F.lag("seed").over(edge) == F.col("seed"), F.lag(c).over(edge)).alias(f"other_{n}") for c, n in (("doc_id", "id"), ("at", "at"))], "more")
     return linked.where("not edge").drop("edge").union(across.where("other_id != doc_id"))
 
 
+def _documents(batches):
+    """Tables of whole documents, from rows sorted by document."""
+    held = None
+    for batch in batches:
+        held = pa.table(batch) if held is None else pa.concat_tables([held, pa.table(batch)])
+        doc = held.column("doc_id").to_numpy()
+        last = int(np.searchsorted(doc, doc[-1])) if len(doc) else 0
+        if last:
+            yield held.slice(0, last)
+            held = held.slice(last)
+    if held is not None and len(held):
+        yield held
+
+
+def _spans(low: int, high: int):
+    """Pairs of seeds that lie ``low`` to ``high`` words apart in a document.
+    Rows with ``until`` are passages already found. From the first seed to the
+    second there must be one outside these, and one that has ``more`` documents."""
+    def run(batches):
+        for rows in _documents(batches):
+            doc, at, seed, more, until = (rows.column(c).to_numpy() for c in ("doc_id", "at", "seed", "more", "until"))
+            base = np.cumsum(np.concatenate([[0], np.diff(doc) != 0])) << 32
+            found = np.maximum.accumulate(np.where(until > 0, base + until, 0))
+            own = until == 0
+            doc, at, seed, place = doc[own], at[own], seed[own], (base + at)[own]
+            left = np.concatenate([[0], np.cumsum(found[own] < place + SEED_WORDS)])
+            further = np.concatenate([[0], np.cumsum(more[own])])
+            begin, end = np.searchsorted(place, place + low), np.searchsorted(place, place + high, "right")
+            here = np.arange(len(place))
+            count = np.where((left[end] > left[here]) & (further[end] > further[here]), end - begin, 0)
+            a = np.repeat(here, count)
+            b = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
+            wanted = (left[b + 1] > left[a]) & (further[b + 1] > further[a])
+            a, b = a[wanted], b[wanted]
+            span = mix(mix(seed[a].astype(np.uint64)) + seed[b].astype(np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (span.astype(np.int64), doc[a], at[a], at[b], seed[a], seed[b])],
+                                             ["span", "doc_id", "at", "to", "seed", "to_seed"])
+    return run
+
+
+def _further_back(linked: DataFrame, found: DataFrame, least_words: int, similarity: float) -> DataFrame:
+    """doc_id, at, other_id, other_at: seeds outside the passages found, with
+    every earlier document that holds two of them as far apart as a chain needs."""
+    def spans(rows, low, high):
+        return rows.repartition("doc_id").sortWithinPartitions("doc_id", "at", F.desc("until")).mapInArrow(
+            _spans(low, high), "span long, doc_id long, at int, to int, seed long, to_seed long")
+
+    low, high = max(1, least_words - SEED_WORDS - 2 * SPAN), 2 * least_words
+    wanted = materialize(spans(linked.select("doc_id", "at", "seed", "more", F.lit(0).alias("until")).union(found.select(
+        "doc_id", F.col("start_word").cast("int"), F.lit(0).cast("long"), F.lit(False), F.col("end_word").cast("int"))), low, high), "passage-spans")
+    seeds = wanted.select("seed").union(wanted.select("to_seed")).distinct()
+    holders = linked.join(seeds, "seed", "left_semi")
+    holders = holders.select("doc_id", "at", "seed").union(holders.select("other_id", "other_at", "seed")).distinct()
+    earlier = spans(holders.select("*", F.lit(True).alias("more"), F.lit(0).alias("until")), int(low * similarity), int(high / similarity))
+    pairs = wanted.join(earlier.select("span", F.col("doc_id").alias("other_id"), F.col("at").alias("other_at"), F.col("to").alias("other_to")),
+                        "span").where("other_id < doc_id")
+    return pairs.select("doc_id", "other_id", F.explode(F.array(
+        F.struct("at", "other_at"), F.struct(F.col("to").alias("at"), F.col("other_to").alias("other_at")))).alias("m")).select(
+        "doc_id", "m.at", "other_id", "m.other_at").distinct()
+
+
 def _along(x: np.ndarray, y: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     """Matches of seed length, side by side, under matches of ``size`` words."""
     order = np.lexsort((x, x - y))
@@ -248,24 +318,37 @@ def _align(least_words: int, similarity: float):
 PASSAGE = ["doc_id", "start_word", "end_word", "other_doc_id", "other_start_word", "other_end_word", "equal_words"]
 
 
-def shared_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
-    """Stretches of at least ``least_words`` words that a document shares
-    with an earlier one, at least ``similarity`` of the words in place."""
-    texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
-    linked = _linked(texts.mapInArrow(_seeds, "seed long, doc_id long, at int"), "passage-seeds")
-    held = linked.select("doc_id", "seed").union(linked.select("other_id", "seed")).groupBy("doc_id").agg(F.collect_set("seed").alias("held"))
-    stretches = texts.join(held, "doc_id").select("doc_id", "text", "held").mapInArrow(_stretches(least_words), "seed long, doc_id long, at int")
-    whole = _linked(stretches, "passage-stretches")
-    matches = linked.withColumn("whole", F.lit(False)).union(whole.withColumn("whole", F.lit(True))).drop("seed")
+def _aligned(texts: DataFrame, matches: DataFrame, least_words: int, similarity: float) -> DataFrame:
+    """Passages under the chains of the matches."""
     found = matches.repartition("doc_id", "other_id").sortWithinPartitions("doc_id", "other_id", "at", "other_at").mapInArrow(
         _chain(least_words), "doc_id long, other_id long, start int, end int, other_start int, other_end int")
     found = materialize(found.withColumn("chain", F.monotonically_increasing_id()), "passage-chains")
     wanted = found.select("doc_id", F.struct("chain", F.lit(0).alias("side"), "start", "end").alias("w")).union(
         found.select("other_id", F.struct("chain", F.lit(1).alias("side"), F.col("other_start").alias("start"), F.col("other_end").alias("end"))))
-    # A document is wanted at most once for each of its seeds.
-    texts = texts.join(wanted.groupBy("doc_id").agg(F.collect_list("w").alias("wanted")), "doc_id")
+    # Texts without a chain need not be shuffled where the ids of the others are few.
+    chained = found.select("doc_id").union(found.select("other_id")).distinct()
+    texts = texts.join(chained, "doc_id", "left_semi").join(wanted.groupBy("doc_id").agg(F.collect_list("w").alias("wanted")), "doc_id")
     cut = materialize(texts.select("text", "wanted").mapInArrow(_cut, "chain long, side int, start int, words array<long>"), "passage-words")
     left = cut.where("side = 0").select("chain", "start", "words").dropDuplicates(["chain"])
     right = cut.where("side = 1").select("chain", F.col("start").alias("other_start"), F.col("words").alias("other_words")).dropDuplicates(["chain"])
     pairs = found.select("chain", "doc_id", "other_id", F.col("start").alias("x"), F.col("other_start").alias("y")).join(left, "chain").join(right, "chain")
-    return pairs.mapInArrow(_align(least_words, similarity), ", ".join(f"{c} long" for c in PASSAGE))
+    return materialize(pairs.mapInArrow(_align(least_words, similarity), ", ".join(f"{c} long" for c in PASSAGE)), "passages")
+
+
+def shared_passages(documents: DataFrame, least_words: int = 50, similarity: float = 0.8) -> DataFrame:
+    """Stretches of at least ``least_words`` words that a document shares
+    with an earlier one, at least ``similarity`` of the words in place."""
+    texts = documents.where("doc_id is not null and text is not null").select("doc_id", "text")
+    linked = _linked(texts.mapInArrow(_seeds, "seed long, doc_id long, at int"), "passage-seeds")
+    held = linked.select("doc_id", "seed").union(linked.select("other_id", "seed")).groupBy("doc_id").agg(F.collect_set("seed").alias("held"))
+    stretches = texts.join(held, "doc_id").select("doc_id", "text", "held").mapInArrow(_stretches(least_words), "seed long, doc_id long, at int")
+    whole = _linked(stretches, "passage-stretches")
+    columns = ["doc_id", "at", "other_id", "other_at"]
+    matches = linked.select(*columns, F.lit(False).alias("whole")).union(whole.select(*columns, F.lit(True)))
+    found = _aligned(texts, matches, least_words, similarity)
+    more = _aligned(texts, _further_back(linked, found, least_words, similarity).withColumn("whole", F.lit(False)), least_words, similarity)
+    # Of these, only what reaches beyond the passages of the document so far.
+    before = Window.partitionBy("doc_id").orderBy("start_word", F.desc("end_word"), "late", F.desc("other_doc_id"), "other_start_word").rowsBetween(
+        Window.unboundedPreceding, -1)
+    return found.union(found.join(more, "doc_id", "left_semi").withColumn("late", F.lit(False)).union(more.withColumn("late", F.lit(True)))
+                       .withColumn("reached", F.max("end_word").over(before)).where("late and (reached is null or reached < end_word)").select(*PASSAGE))

@@ -107,3 +107,16 @@ def test_passages_that_repeat_a_line_or_word(spark):
     df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     got = sorted(tuple(r) for r in shared_passages(df).collect())
     assert got == [(i + 3, 70, 70 + len(loop), i, 40, 40 + len(loop), len(loop)) for i, loop in enumerate(loops)]
+
+
+def test_changed_passage_whose_parts_recur_alone(spark):
+    rng = random.Random(10)
+    word = lambda n: [f"v{rng.randrange(5000)}" for _ in range(n)]
+    parts = [word(24) for _ in range(4)]
+    # Made up for the test: the first and last text differ in one word between
+    # the parts, and other texts between them hold each part alone.
+    texts = [word(40) + sum((p + [f"first{i}"] for i, p in enumerate(parts)), []) + word(40)]
+    texts += [word(60) + p + word(60) for p in parts for _ in range(3)]
+    texts += [word(30) + sum((p + [f"last{i}"] for i, p in enumerate(parts)), []) + word(30)]
+    df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert [tuple(r) for r in shared_passages(df).collect()] == [(13, 30, 129, 0, 40, 139, 96)]
