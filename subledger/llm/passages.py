@@ -7,10 +7,11 @@ documents, not with the square of those that share a line. Where all seeds
 of ``least_words`` words recur elsewhere, the whole stretch is linked in the
 same way, so a passage is found though its parts recur alone, or though it
 repeats one line or word. Seeds outside the passages found so far are then
-looked up in all documents before, not only the last: two seeds that lie some
-way apart, at most twice ``least_words``, are joined as one, so a common line
-alone joins nothing. Only where many documents share two such seeds, but no
-passage, do these links grow with the square of their number. The matches of
+looked up two at a time, some way apart but at most twice ``least_words``, so
+a common line alone links nothing: first in the last document that holds both,
+which is enough for most near copies, and what is still outside then in all
+documents before. Only where many documents share two such seeds, and a seed
+stays outside, do these links grow with the square of their number. The matches of
 two documents are chained in the order of both, at a cost for gaps; a
 Fenwick tree gives the best chain that a match can extend. The words under a
 chain are then aligned, and what stays similar over ``least_words`` is a
@@ -38,6 +39,7 @@ from subledger.sources.interim import materialize
 SEED_WORDS = 6
 SPAN = 8
 GAP_COST = 0.1  # for each word that a chain skips, in either text
+REACH = SEED_WORDS / GAP_COST  # a chain's step skips fewer words, both texts together
 MARGIN = 16  # words around a chain that the alignment sees
 
 
@@ -167,7 +169,10 @@ def _documents(batches):
 def _spans(low: int, high: int):
     """Pairs of seeds that lie ``low`` to ``high`` words apart in a document.
     Rows with ``until`` are passages already found. From the first seed to the
-    second there must be one outside these, and one that has ``more`` documents."""
+    second there must be one outside these, and one that has ``more`` documents.
+
+    A ``direct`` span is of use only as a single step of a chain: any chain
+    through a seed outside that takes more steps holds another, shorter span."""
     def run(batches):
         for rows in _documents(batches):
             doc, at, seed, more, until = (rows.column(c).to_numpy() for c in ("doc_id", "at", "seed", "more", "until"))
@@ -184,31 +189,51 @@ def _spans(low: int, high: int):
             b = np.repeat(begin - np.cumsum(count) + count, count) + np.arange(count.sum())
             wanted = (left[b + 1] > left[a]) & (further[b + 1] > further[a])
             a, b = a[wanted], b[wanted]
+            # The last seed less than ``low`` words after the first, and the first one less than that before the second.
+            after, ahead = begin[a] - 1, np.searchsorted(place, place[b] - low, "right")
+            outside = np.diff(left)[b] > 0
+            direct = ~((after > a) & (place[b] - place[after] < REACH - 1)
+                       | outside & (ahead < b) & (place[ahead] - place[a] < REACH - 1))
             span = mix(mix(seed[a].astype(np.uint64)) + seed[b].astype(np.uint64))
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (span.astype(np.int64), doc[a], at[a], at[b], seed[a], seed[b])],
-                                             ["span", "doc_id", "at", "to", "seed", "to_seed"])
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in (span.astype(np.int64), doc[a], at[a], at[b], seed[a], seed[b], direct)],
+                                             ["span", "doc_id", "at", "to", "seed", "to_seed", "direct"])
     return run
 
 
-def _further_back(linked: DataFrame, found: DataFrame, least_words: int, similarity: float) -> DataFrame:
-    """doc_id, at, other_id, other_at: seeds outside the passages found, with
-    every earlier document that holds two of them as far apart as a chain needs."""
+def _further_back(texts: DataFrame, linked: DataFrame, found: DataFrame, least_words: int, similarity: float) -> DataFrame:
+    """Passages under seeds outside those found, with any earlier document that
+    holds two of these seeds as far apart as a chain needs: first with the
+    last such document, then, for what is still outside, with all of them."""
     def spans(rows, low, high):
         return rows.repartition("doc_id").sortWithinPartitions("doc_id", "at", F.desc("until")).mapInArrow(
-            _spans(low, high), "span long, doc_id long, at int, to int, seed long, to_seed long")
+            _spans(low, high), "span long, doc_id long, at int, to int, seed long, to_seed long, direct boolean")
 
     low, high = max(1, least_words - SEED_WORDS - 2 * SPAN), 2 * least_words
-    wanted = materialize(spans(linked.select("doc_id", "at", "seed", "more", F.lit(0).alias("until")).union(found.select(
-        "doc_id", F.col("start_word").cast("int"), F.lit(0).cast("long"), F.lit(False), F.col("end_word").cast("int"))), low, high), "passage-spans")
+
+    def outside(found):
+        return spans(linked.select("doc_id", "at", "seed", "more", F.lit(0).alias("until")).union(found.select(
+            "doc_id", F.col("start_word").cast("int"), F.lit(0).cast("long"), F.lit(False), F.col("end_word").cast("int"))), low, high).where(
+            F.expr("not direct") | (F.col("to") - F.col("at") < REACH - 1))
+
+    wanted = materialize(outside(found), "passage-spans")
     seeds = wanted.select("seed").union(wanted.select("to_seed")).distinct()
     holders = linked.join(seeds, "seed", "left_semi")
-    holders = holders.select("doc_id", "at", "seed").union(holders.select("other_id", "other_at", "seed")).distinct()
-    earlier = spans(holders.select("*", F.lit(True).alias("more"), F.lit(0).alias("until")), int(low * similarity), int(high / similarity))
-    pairs = wanted.join(earlier.select("span", F.col("doc_id").alias("other_id"), F.col("at").alias("other_at"), F.col("to").alias("other_to")),
-                        "span").where("other_id < doc_id")
-    return pairs.select("doc_id", "other_id", F.explode(F.array(
-        F.struct("at", "other_at"), F.struct(F.col("to").alias("at"), F.col("other_to").alias("other_at")))).alias("m")).select(
-        "doc_id", "m.at", "other_id", "m.other_at").distinct()
+    holders = materialize(holders.select("doc_id", "at", "seed").union(holders.select("other_id", "other_at", "seed")).distinct(), "passage-seed-holders")
+    earlier = materialize(
+        spans(holders.select("*", F.lit(True).alias("more"), F.lit(0).alias("until")), int(low * similarity), int(high / similarity))
+        .join(wanted.select("span").distinct(), "span", "left_semi"), "passage-span-holders")
+    last = _linked(earlier.select(F.col("span").alias("seed"), "doc_id", "at"), "passage-span-links")
+    theirs = holders.select("seed", F.col("doc_id").alias("other_id"), F.col("at").alias("other_at"))
+
+    def passages(pairs):
+        """Passages of pairs of documents, under all seeds that both hold."""
+        matches = pairs.select("doc_id", "other_id").distinct().join(holders, "doc_id").join(theirs, ["other_id", "seed"])
+        return _aligned(texts, matches.select("doc_id", "at", "other_id", "other_at", F.lit(False).alias("whole")), least_words, similarity)
+
+    near = passages(last.join(wanted.select(F.col("span").alias("seed"), "doc_id"), ["seed", "doc_id"], "left_semi"))
+    left = materialize(outside(found.union(near)).join(last.where("more").select(F.col("seed").alias("span"), "doc_id"), ["span", "doc_id"], "left_semi"), "passage-spans-left")
+    return near.union(passages(left.join(earlier.select("span", F.col("doc_id").alias("other_id"), (F.col("to") - F.col("at")).alias("other_words")), "span")
+                               .where("other_id < doc_id").where(F.expr("not direct") | (F.col("to") - F.col("at") + F.col("other_words") < REACH))))
 
 
 def _along(x: np.ndarray, y: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -346,7 +371,7 @@ def shared_passages(documents: DataFrame, least_words: int = 50, similarity: flo
     columns = ["doc_id", "at", "other_id", "other_at"]
     matches = linked.select(*columns, F.lit(False).alias("whole")).union(whole.select(*columns, F.lit(True)))
     found = _aligned(texts, matches, least_words, similarity)
-    more = _aligned(texts, _further_back(linked, found, least_words, similarity).withColumn("whole", F.lit(False)), least_words, similarity)
+    more = _further_back(texts, linked, found, least_words, similarity)
     # Of these, only what reaches beyond the passages of the document so far.
     before = Window.partitionBy("doc_id").orderBy("start_word", F.desc("end_word"), "late", F.desc("other_doc_id"), "other_start_word").rowsBetween(
         Window.unboundedPreceding, -1)

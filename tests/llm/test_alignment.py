@@ -4,9 +4,11 @@ import random
 
 import numpy as np
 
+from subledger.llm import passages
 from subledger.llm.alignment import align
 from subledger.llm.licenses import NOTICES, license_notices
 from subledger.llm.passages import GAP_COST, SEED_WORDS, chains, shared_passages
+from subledger.sources.interim import materialize
 
 
 def test_alignment_rises_and_equals_on_distinct_words():
@@ -120,3 +122,22 @@ def test_changed_passage_whose_parts_recur_alone(spark):
     texts += [word(30) + sum((p + [f"last{i}"] for i, p in enumerate(parts)), []) + word(30)]
     df = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
     assert [tuple(r) for r in shared_passages(df).collect()] == [(13, 30, 129, 0, 40, 139, 96)]
+
+
+def test_near_copies_are_not_all_compared(spark, monkeypatch):
+    rng = random.Random(11)
+    text = [f"v{rng.randrange(5000)}" for _ in range(150)]
+    # Made up for the test: copies of one text, each with a tenth of its words changed.
+    copies = [(i, " ".join(f"x{rng.randrange(5000)}" if rng.random() < 0.1 else w for w in text)) for i in range(150)]
+    looked_at = []
+
+    def kept(rows, job):
+        out = materialize(rows, job)
+        if job == "passage-chains":
+            looked_at.append(out.count())
+        return out
+
+    monkeypatch.setattr(passages, "materialize", kept)
+    got = shared_passages(spark.createDataFrame(copies, "doc_id long, text string")).collect()
+    assert len({r.doc_id for r in got}) >= 147
+    assert sum(looked_at) < 10 * len(copies)
